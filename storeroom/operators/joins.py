@@ -11,13 +11,13 @@ of three parts that each stay balanced:
 
 * matched rows: an inner join on non-null keys, which adaptive execution may
   split on either side;
-* unmatched rows: a left anti join against the right side's *distinct* keys,
-  which cannot be skewed, padded with nulls;
+* unmatched rows: the left rows that find none of the right side's
+  *distinct* keys, which cannot be skewed, padded with nulls;
 * rows whose key is null: they never match, so they bypass the shuffle and are
   padded with nulls directly.
 
 The matched and unmatched parts repartition the left side identically, so
-Spark reuses that shuffle instead of writing it twice. The anti join builds a
+Spark reuses that shuffle instead of writing it twice. The key lookup builds a
 hash table of the distinct keys per partition and streams the left side
 unsorted.
 """
@@ -62,8 +62,12 @@ def keep_all_left_join(
     matched = keyed_left.join(keyed_right, keyed_left[left_key] == keyed_right[right_key], "inner")
     matched = matched.select(*[matched[c] for c in left_columns + right_columns])
 
-    right_keys = keyed_right.select(keyed_right[right_key]).distinct().hint("shuffle_hash")
-    unmatched = keyed_left.join(right_keys, keyed_left[left_key] == right_keys[right_key], "left_anti")
+    # Written as an outer join plus a null test rather than an anti join:
+    # Catalyst moves anti joins below the left side's projections, which
+    # would give the two parts different left shuffles and defeat reuse.
+    right_keys = keyed_right.select(keyed_right[right_key].alias("__matched_key")).distinct().hint("shuffle_hash")
+    flagged = keyed_left.join(right_keys, keyed_left[left_key] == right_keys["__matched_key"], "left")
+    unmatched = flagged.where(flagged["__matched_key"].isNull())
 
     null_keyed = left.where(left[left_key].isNull())
     return (
