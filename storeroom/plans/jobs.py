@@ -21,7 +21,8 @@ from storeroom.operators.checks import check_greater_than_zero, check_not_null,
 from storeroom.plans import audits, build, marts, quality, staging
 from storeroom.sources.catalog import SourceCatalog
 from storeroom.sources.locations import checkpoint_root, location_tag, warehouse_root
-from storeroom.streaming import appenders, source_checks
+from storeroom.streaming import appenders
+from storeroom.streaming import source_checks as check_streams
 
 # Reporting date of the packaged jobs.
 REPORT_DATE = dt.date(2025, 1, 15)
@@ -193,14 +194,16 @@ def build_and_test(spark: SparkSession, data_dir: str, as_of: AsOf = REPORT_DATE
 
 
 # Streams: each catches up with everything that has arrived, then returns the
-# committed output. Output and progress are kept per job and input folder, so
-# a rerun over the same folder resumes where the last run stopped.
+# committed output. Output is kept per job and input folder, progress per
+# output table, so a rerun over the same folder resumes where the last run
+# stopped.
 
 def _stream_target(spark: SparkSession, data_dir: str, job: str) -> appenders.StreamTarget:
-    tag = location_tag(data_dir)
+    output_path = f"{warehouse_root(spark)}/streams/{job}-{location_tag(data_dir)}"
+    # Progress belongs to one output table: a new output folder starts afresh.
     return appenders.StreamTarget(
-        output_path=f"{warehouse_root(spark)}/streams/{job}-{tag}",
-        checkpoint_path=f"{checkpoint_root(spark)}/streams/{job}-{tag}",
+        output_path=output_path,
+        checkpoint_path=f"{checkpoint_root(spark)}/streams/{job}-{location_tag(output_path)}",
     )
 
 
@@ -228,5 +231,5 @@ def stream_delivered_deliveries(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_orders_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     target = _stream_target(spark, data_dir, "orders_source_checks")
-    source_checks.stream_orders_source_checks(_sources(spark, data_dir), target).awaitTermination()
-    return source_checks.source_check_report(spark, target)
+    check_streams.stream_orders_source_checks(_sources(spark, data_dir), target).awaitTermination()
+    return check_streams.source_check_report(spark, target)
