@@ -20,4 +20,9 @@ def json_text_field(document: Column | str, key: str) -> Column:
     """
     if not key or any(ch in key for ch in ".[]'\"$*"):
         raise ValueError(f"json_text_field reads one plain top-level key, got {key!r}")
-    return F.get_json_object(_as_column(document), f"$.{key}")
+    document = _as_column(document)
+    # get_json_object parses the whole top-level object and gives null on any
+    # error inside it, but ignores text after its closing brace; a document
+    # must end there, white space aside.
+    closed = F.endswith(F.rtrim(document, F.lit(" \t\r\n")), F.lit("}"))
+    return F.when(closed, F.get_json_object(document, f"$.{key}"))

@@ -20,7 +20,7 @@ def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     Unlike ``withColumnsRenamed``, a name that is not in ``df`` is an error.
     """
     require_columns(df, mapping.keys(), "rename_columns input")
-    return df.select(*[df[c].alias(mapping.get(c, c)) for c in df.columns])
+    return df.select(*[df[c].alias(mapping[c]) if c in mapping else df[c] for c in df.columns])
 
 
 def append_aliases(df: DataFrame, aliases: Iterable[tuple[str, str]]) -> DataFrame:
