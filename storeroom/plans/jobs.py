@@ -104,6 +104,11 @@ def payments_missing_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.payments_missing_order_id(_sources(spark, data_dir).read("stripe", "payments"))
 
 
+def payments_unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    src = _sources(spark, data_dir)
+    return audits.payments_unmatched_orders(src.read("stripe", "payments"), src.read("ecomm", "orders"))
+
+
 def customers_without_email(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.customers_without_email(_sources(spark, data_dir).read("ecomm", "customers"))
 

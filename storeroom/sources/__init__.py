@@ -9,7 +9,7 @@ from storeroom.sources.catalog import (
     require_columns,
 )
 from storeroom.sources.locations import checkpoint_root, location_tag, warehouse_root
-from storeroom.sources.tables import new_run_id, point_table, publish_table
+from storeroom.sources.tables import new_run_id, point_table, publish_table, publish_view
 
 __all__ = [
     "DEFAULT_SOURCES",
@@ -21,6 +21,7 @@ __all__ = [
     "new_run_id",
     "point_table",
     "publish_table",
+    "publish_view",
     "read_source",
     "require_columns",
     "warehouse_root",

@@ -55,3 +55,13 @@ def publish_table(
     qualified = f"{database}.{name}" if database else name
     point_table(spark, qualified, path, file_format)
     return spark.read.table(qualified)
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose ``df`` under ``name`` for this session without writing it.
+
+    Like a SQL view, the result is recomputed on every read; downstream models
+    and ad-hoc SQL can address it as ``spark.table(name)``.
+    """
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.table(name)

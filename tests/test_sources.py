@@ -63,3 +63,13 @@ def test_stage_surveys_moves_date_last(spark):
     out = staging.stage_surveys(raw)
     assert out.columns == ["customer_email", "satisfaction_score", "comment", "survey_date"]
     assert dict(out.dtypes)["survey_date"] == "date"
+
+
+def test_published_view_is_addressable_by_name(spark):
+    from storeroom.sources import publish_view
+
+    df = spark.createDataFrame([(1, "x")], "id bigint, status string")
+    view = publish_view(df.where("id = 1"), "published_probe")
+    assert spark.sql("SELECT count(*) FROM published_probe").first()[0] == 1
+    assert view.columns == ["id", "status"]
+    spark.catalog.dropTempView("published_probe")
