@@ -25,3 +25,17 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
         + (F.hour(end) - F.hour(start)).cast("long") * F.lit(60)
         + (F.minute(end) - F.minute(start)).cast("long")
     )
+
+
+def minute_number(ts: Column | str) -> Column:
+    """Whole minutes from 1970-01-01 00:00 to ``ts`` cut to the minute, wall-clock.
+
+    ``minutes_between(a, b)`` equals ``minute_number(b) - minute_number(a)``,
+    which lets sums of durations be computed from per-side sums.
+    """
+    ts = _as_column(ts)
+    return (
+        F.datediff(ts, F.lit("1970-01-01")).cast("long") * F.lit(1440)
+        + F.hour(ts).cast("long") * F.lit(60)
+        + F.minute(ts).cast("long")
+    )

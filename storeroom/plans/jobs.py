@@ -77,13 +77,15 @@ def orders_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_order_metrics(spark: SparkSession, data_dir: str, as_of: AsOf = REPORT_DATE) -> DataFrame:
-    return marts.customer_metrics(orders_mart(spark, data_dir), as_of=as_of)
+    """Order metrics per customer id of the orders mart, computed without its fan-out."""
+    _, st = _staged(spark, data_dir)
+    return marts.customer_metrics_from_orders(st["orders"], st["deliveries"], as_of=as_of)
 
 
 def customers_mart(spark: SparkSession, data_dir: str, as_of: AsOf = REPORT_DATE) -> DataFrame:
     _, st = _staged(spark, data_dir)
-    mart = marts.orders_mart(st["orders"], st["deliveries"])
-    return marts.customers_mart(st["customers"], mart, st["surveys"], as_of=as_of)
+    metrics = marts.customer_metrics_from_orders(st["orders"], st["deliveries"], as_of=as_of)
+    return marts.customers_mart_from_metrics(st["customers"], metrics, st["surveys"])
 
 
 # Drill-down reports.
@@ -114,8 +116,8 @@ def customers_without_email(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_unmatched_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    src = _sources(spark, data_dir)
-    return audits.orders_unmatched_customers(orders_mart(spark, data_dir), src.read("ecomm", "customers"))
+    src, st = _staged(spark, data_dir)
+    return audits.orders_of_unknown_customers(st["orders"], st["deliveries"], src.read("ecomm", "customers"))
 
 
 def surveys_unmatched_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +176,7 @@ def data_checks(spark: SparkSession, data_dir: str, as_of: AsOf = REPORT_DATE) -
     """All ten declared checks, one summary row per rule."""
     _, st = _staged(spark, data_dir)
     mart = marts.orders_mart(st["orders"], st["deliveries"])
-    customers = marts.customers_mart(st["customers"], mart, st["surveys"], as_of=as_of)
+    customers = customers_mart(spark, data_dir, as_of)
     return quality.data_checks(read_orders_source(spark, data_dir), mart, customers)
 
 

@@ -16,8 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeroom.functions.cutoffs import TRAILING_DAYS, AsOf
-from storeroom.functions.durations import minutes_between
+from storeroom.functions.cutoffs import TRAILING_DAYS, AsOf, lookback_cutoff
+from storeroom.functions.durations import minute_number, minutes_between
 from storeroom.operators.aggregates import customer_order_metrics
 from storeroom.operators.joins import keep_all_left_join
 from storeroom.sources.catalog import require_columns
@@ -85,6 +85,74 @@ def customer_metrics(orders_mart_rows: DataFrame, days: Sequence[int] = TRAILING
     return customer_order_metrics(orders_mart_rows, "customer_id", days=days, as_of=as_of)
 
 
+def customer_metrics_from_orders(
+    staged_orders: DataFrame,
+    staged_deliveries: DataFrame,
+    days: Sequence[int] = TRAILING_DAYS,
+    as_of: AsOf = None,
+) -> DataFrame:
+    """The same metrics as :func:`customer_metrics`, without building the orders mart.
+
+    Every metric is a sum over (order row, successful delivery) pairs, so it
+    can be assembled from per-order sums: an order row stands for
+    ``max(1, deliveries)`` mart rows, and minutes from ordering add up as the
+    deliveries' minute numbers less the order's minute number times their
+    count. Deliveries are first reduced to one row per order id (with a
+    map-side partial step, so an order holding a third of all deliveries costs
+    nothing extra), and orders then join those unique rows: no fan-out is
+    materialized and no join side can hold a hot key the join cannot split.
+    """
+    require_columns(staged_orders, ["order_id", "customer_id", "ordered_at"], "customer metrics orders")
+    require_columns(staged_deliveries, ["order_id", "picked_up_at", "delivered_at"], "customer metrics deliveries")
+    done = delivered(staged_deliveries)
+    done = done.where(done["order_id"].isNotNull())
+    per_order = done.groupBy(done["order_id"].alias("__delivery_order_id")).agg(
+        F.count(F.lit(1)).alias("__deliveries"),
+        F.sum(minutes_between(done["picked_up_at"], done["delivered_at"])).alias("__collection_sum"),
+        F.count(minutes_between(done["picked_up_at"], done["delivered_at"])).alias("__collection_n"),
+        F.sum(minute_number(done["delivered_at"])).alias("__delivered_minute_sum"),
+        F.count(done["delivered_at"]).alias("__delivered_n"),
+    )
+    orders = staged_orders.select("order_id", "customer_id", "ordered_at")
+    joined = orders.join(per_order, orders["order_id"] == per_order["__delivery_order_id"], "left")
+
+    zero = F.lit(0).cast("long")
+    rows = F.greatest(F.coalesce(joined["__deliveries"], zero), F.lit(1).cast("long"))
+    has_time = joined["ordered_at"].isNotNull()
+    timed_n = F.when(has_time, F.coalesce(joined["__delivered_n"], zero)).otherwise(zero)
+    timed_sum = F.when(
+        has_time,
+        F.coalesce(joined["__delivered_minute_sum"], zero)
+        - F.coalesce(joined["__delivered_n"], zero) * minute_number(joined["ordered_at"]),
+    ).otherwise(zero)
+    per_row = joined.select(
+        "customer_id",
+        "ordered_at",
+        rows.alias("__rows"),
+        F.coalesce(joined["__collection_sum"], zero).alias("__collection_sum"),
+        F.coalesce(joined["__collection_n"], zero).alias("__collection_n"),
+        timed_sum.alias("__order_sum"),
+        timed_n.alias("__order_n"),
+    )
+
+    def mean(total: str, n: str, alias: str):
+        return F.when(F.sum(n) > 0, F.sum(total).cast("double") / F.sum(n)).alias(alias)
+
+    return per_row.groupBy("customer_id").agg(
+        F.sum("__rows").alias("count_orders"),
+        F.min("ordered_at").alias("first_order_at"),
+        F.max("ordered_at").alias("most_recent_order_at"),
+        mean("__collection_sum", "__collection_n", "average_delivery_time_from_collection"),
+        mean("__order_sum", "__order_n", "average_delivery_time_from_order"),
+        *[
+            F.sum(F.when(F.col("ordered_at") > lookback_cutoff(d, as_of), F.col("__rows")).otherwise(zero)).alias(
+                f"count_orders_last_{d}_days"
+            )
+            for d in days
+        ],
+    )
+
+
 def customers_mart(
     staged_customers: DataFrame,
     orders_mart_rows: DataFrame,
@@ -98,11 +166,22 @@ def customers_mart(
     equals its email exactly, or one row with null survey columns. Customers
     without orders get ``count_orders = 0`` and null for every other metric.
     """
+    metrics = customer_metrics(orders_mart_rows, days=days, as_of=as_of)
+    return customers_mart_from_metrics(staged_customers, metrics, staged_surveys, days=days)
+
+
+def customers_mart_from_metrics(
+    staged_customers: DataFrame,
+    metrics: DataFrame,
+    staged_surveys: DataFrame,
+    days: Sequence[int] = TRAILING_DAYS,
+) -> DataFrame:
+    """The customers mart from per-customer metrics (one row per ``customer_id``)."""
     require_columns(staged_customers, ["customer_id", "email"], "customers_mart customers")
     require_columns(staged_surveys, ["customer_email", "satisfaction_score", "survey_date"], "customers_mart surveys")
     trailing = [f"count_orders_last_{d}_days" for d in days]
+    require_columns(metrics, ["customer_id", *METRIC_COLUMNS, *trailing], "customers_mart metrics")
 
-    metrics = customer_metrics(orders_mart_rows, days=days, as_of=as_of)
     metrics = metrics.select(
         metrics["customer_id"].alias("__metrics_customer_id"),
         *[metrics[c].alias(f"__m_{c}") for c in (*METRIC_COLUMNS, *trailing)],
