@@ -136,7 +136,9 @@ def orders_source_id_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_mart_id_unique(spark: SparkSession, data_dir: str) -> DataFrame:
-    return check_unique(orders_mart(spark, data_dir), "order_id")
+    """Order ids held by several orders mart rows, counted without building the mart."""
+    _, st = _staged(spark, data_dir)
+    return quality.orders_mart_repeated_ids(st["orders"], st["deliveries"])
 
 
 def orders_mart_id_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,10 +176,9 @@ def source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_checks(spark: SparkSession, data_dir: str, as_of: AsOf = REPORT_DATE) -> DataFrame:
     """All ten declared checks, one summary row per rule."""
-    _, st = _staged(spark, data_dir)
-    mart = marts.orders_mart(st["orders"], st["deliveries"])
-    customers = customers_mart(spark, data_dir, as_of)
-    return quality.data_checks(read_orders_source(spark, data_dir), mart, customers)
+    return quality.data_checks(
+        read_orders_source(spark, data_dir), orders_mart(spark, data_dir), customers_mart(spark, data_dir, as_of)
+    )
 
 
 # Builds that write tables.

@@ -9,8 +9,11 @@ their pickup or order time.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from storeroom.operators.checks import GREATER_THAN_ZERO, NOT_NULL, UNIQUE, Rule, combine_results, rule_failures
+from storeroom.plans.marts import delivered
+from storeroom.sources.catalog import require_columns
 
 ORDERS_SOURCE_TABLE = "ecomm.orders"
 CUSTOMERS_MART_TABLE = "customers"
@@ -58,3 +61,34 @@ def data_checks(raw_orders: DataFrame, orders_mart_rows: DataFrame, customers_ma
             orders_mart_checks(orders_mart_rows),
         ]
     )
+
+
+def _mart_rows_per_order(staged_orders: DataFrame, staged_deliveries: DataFrame) -> DataFrame:
+    """Per order id (null as one group): the number of orders mart rows it makes."""
+    require_columns(staged_orders, ["order_id"], "orders mart checks orders")
+    require_columns(staged_deliveries, ["order_id", "delivery_status"], "orders mart checks deliveries")
+    orders = staged_orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("__order_rows"))
+    done = delivered(staged_deliveries)
+    done = done.where(done["order_id"].isNotNull())
+    per_key = done.groupBy(done["order_id"].alias("__delivery_order_id")).agg(F.count(F.lit(1)).alias("__deliveries"))
+    joined = orders.join(per_key, orders["order_id"] == per_key["__delivery_order_id"], "left")
+    zero = F.lit(0).cast("long")
+    return joined.select(
+        "order_id",
+        (joined["__order_rows"] * F.greatest(F.coalesce(joined["__deliveries"], zero), F.lit(1).cast("long"))).alias(
+            "__mart_rows"
+        ),
+    )
+
+
+def orders_mart_repeated_ids(staged_orders: DataFrame, staged_deliveries: DataFrame) -> DataFrame:
+    """``(unique_field, n_records)`` for order ids held by 2+ orders mart rows.
+
+    An order id appears in the mart once per order row and successful
+    delivery, or once per order row without one, so its row count is known
+    from two per-id counts without building the mart.
+    """
+    per_order = _mart_rows_per_order(staged_orders, staged_deliveries)
+    return per_order.where(F.col("order_id").isNotNull() & (F.col("__mart_rows") > 1)).select(
+        F.col("order_id").alias("unique_field"), F.col("__mart_rows").alias("n_records")
+    )

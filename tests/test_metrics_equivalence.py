@@ -75,3 +75,26 @@ def test_unknown_customer_orders_filtered_early(spark, data_root, scale):
     early = audits.orders_of_unknown_customers(orders, deliveries, customers)
     assert early.columns == late.columns
     assert rows_of(early) == rows_of(late)
+
+
+def _orders_mart_inputs(spark, data_root, scale):
+    if scale == "fixture":
+        raw = frames(spark)
+        return staging.stage_orders(raw["orders"]), staging.stage_deliveries(raw["deliveries"])
+    data_dir = os.path.join(data_root, scale)
+    return (
+        staging.stage_orders(spark.read.parquet(f"{data_dir}/orders_us.parquet")),
+        staging.stage_deliveries(spark.read.parquet(f"{data_dir}/deliveries.parquet")),
+    )
+
+
+@pytest.mark.parametrize("scale", ["fixture", "sf0.001", "sf0.01", "odd"])
+def test_repeated_mart_ids_without_the_mart(spark, data_root, scale):
+    from storeroom.operators.checks import check_unique
+    from storeroom.plans import quality
+
+    orders, deliveries = _orders_mart_inputs(spark, data_root, scale)
+    mart = marts.orders_mart(orders, deliveries)
+    repeated = quality.orders_mart_repeated_ids(orders, deliveries)
+    assert repeated.dtypes == check_unique(mart, "order_id").dtypes
+    assert rows_of(repeated) == rows_of(check_unique(mart, "order_id"))
