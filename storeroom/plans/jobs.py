@@ -13,6 +13,7 @@ of :data:`REPORT_DATE`, and ``as_of=None`` reports as of the current date.
 from __future__ import annotations
 
 import datetime as dt
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,14 +33,27 @@ def _sources(spark: SparkSession, data_dir: str) -> SourceCatalog:
     return SourceCatalog(spark, data_dir)
 
 
-def _staged(spark: SparkSession, data_dir: str):
-    src = _sources(spark, data_dir)
-    return src, {
-        "customers": staging.stage_customers(src.read("ecomm", "customers")),
-        "orders": staging.stage_orders(src.read("ecomm", "orders")),
-        "deliveries": staging.stage_deliveries(src.read("ecomm", "deliveries")),
-        "surveys": staging.stage_surveys(src.read("sheets", "customer_survey_responses")),
-    }
+class _Staged:
+    """Staged models over one folder of raw tables, each read only when used."""
+
+    def __init__(self, spark: SparkSession, data_dir: str) -> None:
+        self.sources = _sources(spark, data_dir)
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return staging.stage_customers(self.sources.read("ecomm", "customers"))
+
+    @cached_property
+    def orders(self) -> DataFrame:
+        return staging.stage_orders(self.sources.read("ecomm", "orders"))
+
+    @cached_property
+    def deliveries(self) -> DataFrame:
+        return staging.stage_deliveries(self.sources.read("ecomm", "deliveries"))
+
+    @cached_property
+    def surveys(self) -> DataFrame:
+        return staging.stage_surveys(self.sources.read("sheets", "customer_survey_responses"))
 
 
 # Sources and staging models.
@@ -72,20 +86,20 @@ def stage_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 # Marts.
 
 def orders_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, st = _staged(spark, data_dir)
-    return marts.orders_mart(st["orders"], st["deliveries"])
+    st = _Staged(spark, data_dir)
+    return marts.orders_mart(st.orders, st.deliveries)
 
 
 def customer_order_metrics(spark: SparkSession, data_dir: str, as_of: AsOf = REPORT_DATE) -> DataFrame:
     """Order metrics per customer id of the orders mart, computed without its fan-out."""
-    _, st = _staged(spark, data_dir)
-    return marts.customer_metrics_from_orders(st["orders"], st["deliveries"], as_of=as_of)
+    st = _Staged(spark, data_dir)
+    return marts.customer_metrics_from_orders(st.orders, st.deliveries, as_of=as_of)
 
 
 def customers_mart(spark: SparkSession, data_dir: str, as_of: AsOf = REPORT_DATE) -> DataFrame:
-    _, st = _staged(spark, data_dir)
-    metrics = marts.customer_metrics_from_orders(st["orders"], st["deliveries"], as_of=as_of)
-    return marts.customers_mart_from_metrics(st["customers"], metrics, st["surveys"])
+    st = _Staged(spark, data_dir)
+    metrics = marts.customer_metrics_from_orders(st.orders, st.deliveries, as_of=as_of)
+    return marts.customers_mart_from_metrics(st.customers, metrics, st.surveys)
 
 
 # Drill-down reports.
@@ -116,8 +130,8 @@ def customers_without_email(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_unmatched_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    src, st = _staged(spark, data_dir)
-    return audits.orders_of_unknown_customers(st["orders"], st["deliveries"], src.read("ecomm", "customers"))
+    st = _Staged(spark, data_dir)
+    return audits.orders_of_unknown_customers(st.orders, st.deliveries, st.sources.read("ecomm", "customers"))
 
 
 def surveys_unmatched_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,8 +151,8 @@ def orders_source_id_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_mart_id_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order ids held by several orders mart rows, counted without building the mart."""
-    _, st = _staged(spark, data_dir)
-    return quality.orders_mart_repeated_ids(st["orders"], st["deliveries"])
+    st = _Staged(spark, data_dir)
+    return quality.orders_mart_repeated_ids(st.orders, st.deliveries)
 
 
 def orders_mart_id_not_null(spark: SparkSession, data_dir: str) -> DataFrame:

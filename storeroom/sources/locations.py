@@ -24,15 +24,24 @@ def warehouse_root(spark: SparkSession) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint directory, set under the warehouse if unset."""
     configured = spark.conf.get(CHECKPOINT_CONF, None)
-    if not configured:
-        context = spark.sparkContext
-        configured = context.getCheckpointDir() if context is not None else None
+    context = _context(spark)
+    if not configured and context is not None:
+        configured = context.getCheckpointDir()
     if not configured:
         configured = f"{warehouse_root(spark)}/_checkpoints"
-        spark.sparkContext.setCheckpointDir(configured)
+        if context is not None:
+            context.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None where the session has none (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def location_tag(location: str) -> str:
     """Short stable tag naming the inputs a stream job follows."""
     return hashlib.sha1(location.rstrip("/").encode("utf-8")).hexdigest()[:10]
