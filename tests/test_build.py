@@ -29,6 +29,7 @@ def test_build_writes_every_model_and_returns_customers(spark, data_dir):
     assert list(built) == list(build.MODEL_TABLES)
     tables = {t.name for t in spark.catalog.listTables("build_one")}
     assert tables == set(build.MODEL_TABLES)
+    assert built[build.CUSTOMERS].dtypes == jobs.customers_mart(spark, data_dir).dtypes
     assert rows_of(built[build.CUSTOMERS]) == rows_of(jobs.customers_mart(spark, data_dir))
     assert rows_of(spark.table("build_one.orders")) == rows_of(jobs.orders_mart(spark, data_dir))
     assert rows_of(spark.table("build_one.stg_stripe__payments")) == rows_of(jobs.stage_payments(spark, data_dir))
