@@ -220,6 +220,11 @@ def build_and_test(spark: SparkSession, data_dir: str, as_of: AsOf = REPORT_DATE
 # output table, so a rerun over the same folder resumes where the last run
 # stopped.
 
+# Input files per micro-batch: on a large backlog, progress is committed in
+# bounded steps, so a lost executor or a stop costs at most one batch of work.
+STREAM_FILES_PER_BATCH = 1000
+
+
 def _stream_target(spark: SparkSession, data_dir: str, job: str) -> appenders.StreamTarget:
     output_path = f"{warehouse_root(spark)}/streams/{job}-{location_tag(data_dir)}"
     # Progress belongs to one output table: a new output folder starts afresh.
@@ -231,7 +236,7 @@ def _stream_target(spark: SparkSession, data_dir: str, job: str) -> appenders.St
 
 def _run_append(spark: SparkSession, data_dir: str, job: str, start, staged_schema) -> DataFrame:
     target = _stream_target(spark, data_dir, job)
-    query = start(_sources(spark, data_dir), target)
+    query = start(_sources(spark, data_dir), target, max_files_per_trigger=STREAM_FILES_PER_BATCH)
     query.awaitTermination()
     return appenders.read_stream_output(spark, target, staged_schema)
 
@@ -253,5 +258,7 @@ def stream_delivered_deliveries(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_orders_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     target = _stream_target(spark, data_dir, "orders_source_checks")
-    check_streams.stream_orders_source_checks(_sources(spark, data_dir), target).awaitTermination()
+    check_streams.stream_orders_source_checks(
+        _sources(spark, data_dir), target, max_files_per_trigger=STREAM_FILES_PER_BATCH
+    ).awaitTermination()
     return check_streams.source_check_report(spark, target)
