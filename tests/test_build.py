@@ -22,8 +22,11 @@ def _context(spark, data_dir, database=None):
                               as_of=jobs.REPORT_DATE, database=database)
 
 
-def test_build_writes_every_model_and_returns_customers(spark, data_dir):
-    spark.sql("CREATE DATABASE IF NOT EXISTS build_one")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_build_writes_every_model_and_returns_customers(spark, data_root, scale):
+    data_dir = os.path.join(data_root, scale)
+    spark.sql("DROP DATABASE IF EXISTS build_one CASCADE")
+    spark.sql("CREATE DATABASE build_one")
     ctx = _context(spark, data_dir, database="build_one")
     built = build.build_all_models(ctx)
     assert list(built) == list(build.MODEL_TABLES)
