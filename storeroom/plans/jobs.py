@@ -64,28 +64,34 @@ def read_orders_source(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw customers with ``id`` renamed ``customer_id``; every row and column kept."""
     return staging.stage_customers(_sources(spark, data_dir).read("ecomm", "customers"))
 
 
 def stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw orders plus ``order_id``, ``ordered_at``, ``order_status`` copies and the six-way status label."""
     return staging.stage_orders(_sources(spark, data_dir).read("ecomm", "orders"))
 
 
 def stage_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw deliveries plus ``delivery_id`` and ``delivery_status`` copies."""
     return staging.stage_deliveries(_sources(spark, data_dir).read("ecomm", "deliveries"))
 
 
 def stage_surveys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey answers with the typed date parsed to a DATE and moved last."""
     return staging.stage_surveys(_sources(spark, data_dir).read("sheets", "customer_survey_responses"))
 
 
 def stage_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ``order_id`` text per payment row, read from its JSON record."""
     return staging.stage_payments(_sources(spark, data_dir).read("stripe", "payments"))
 
 
 # Marts.
 
 def orders_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order row with minutes to each successful delivery, from ordering and from pickup."""
     st = _Staged(spark, data_dir)
     return marts.orders_mart(st.orders, st.deliveries)
 
@@ -97,6 +103,7 @@ def customer_order_metrics(spark: SparkSession, data_dir: str, as_of: AsOf = REP
 
 
 def customers_mart(spark: SparkSession, data_dir: str, as_of: AsOf = REPORT_DATE) -> DataFrame:
+    """Every customer with each survey answer and their order metrics as of ``as_of``."""
     st = _Staged(spark, data_dir)
     metrics = marts.customer_metrics_from_orders(st.orders, st.deliveries, as_of=as_of)
     return marts.customers_mart_from_metrics(st.customers, metrics, st.surveys)
@@ -105,36 +112,44 @@ def customers_mart(spark: SparkSession, data_dir: str, as_of: AsOf = REPORT_DATE
 # Drill-down reports.
 
 def delivered_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged deliveries with status exactly ``delivered``: the ones the orders mart joins."""
     return audits.delivered_deliveries(stage_deliveries(spark, data_dir))
 
 
 def order_status_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct raw order status with its label and row count, to review the label rules."""
     return audits.order_status_mapping(read_orders_source(spark, data_dir))
 
 
 def survey_date_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey rows whose date text is present but unreadable, as stored."""
     return audits.survey_date_parse_failures(_sources(spark, data_dir).read("sheets", "customer_survey_responses"))
 
 
 def payments_missing_order_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment rows from which no order id can be read, as stored."""
     return audits.payments_missing_order_id(_sources(spark, data_dir).read("stripe", "payments"))
 
 
 def payments_unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment rows whose readable order id names no order, with that id appended."""
     src = _sources(spark, data_dir)
     return audits.payments_unmatched_orders(src.read("stripe", "payments"), src.read("ecomm", "orders"))
 
 
 def customers_without_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with a null email, who can never match a survey answer."""
     return audits.customers_without_email(_sources(spark, data_dir).read("ecomm", "customers"))
 
 
 def orders_unmatched_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders mart rows of null or unknown customers, which no customer's metrics include."""
     st = _Staged(spark, data_dir)
     return audits.orders_of_unknown_customers(st.orders, st.deliveries, st.sources.read("ecomm", "customers"))
 
 
 def surveys_unmatched_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged survey answers matching no customer email exactly, which the customers mart drops."""
     src = _sources(spark, data_dir)
     return audits.surveys_unmatched_customers(stage_surveys(spark, data_dir), src.read("ecomm", "customers"))
 
@@ -142,10 +157,12 @@ def surveys_unmatched_customers(spark: SparkSession, data_dir: str) -> DataFrame
 # Checks: each rule's offending rows, and the summary reports.
 
 def orders_source_id_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw order ids held by more than one row, with their row counts."""
     return check_unique(read_orders_source(spark, data_dir), "id")
 
 
 def orders_source_id_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw order rows whose id is null."""
     return check_not_null(read_orders_source(spark, data_dir), "id")
 
 
@@ -156,30 +173,37 @@ def orders_mart_id_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_mart_id_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders mart rows whose order id is null."""
     return check_not_null(orders_mart(spark, data_dir), "order_id")
 
 
 def orders_mart_collection_time_positive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders mart rows delivered no later than the pickup minute."""
     return check_greater_than_zero(orders_mart(spark, data_dir), "delivery_time_from_collection")
 
 
 def orders_mart_order_time_positive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders mart rows delivered no later than the order minute."""
     return check_greater_than_zero(orders_mart(spark, data_dir), "delivery_time_from_order")
 
 
 def customers_mart_id_unique(spark: SparkSession, data_dir: str, as_of: AsOf = REPORT_DATE) -> DataFrame:
+    """Customer ids held by several customers mart rows (several survey answers), with counts."""
     return check_unique(customers_mart(spark, data_dir, as_of), "customer_id")
 
 
 def customers_mart_id_not_null(spark: SparkSession, data_dir: str, as_of: AsOf = REPORT_DATE) -> DataFrame:
+    """Customers mart rows whose customer id is null."""
     return check_not_null(customers_mart(spark, data_dir, as_of), "customer_id")
 
 
 def customers_mart_collection_time_positive(spark: SparkSession, data_dir: str, as_of: AsOf = REPORT_DATE) -> DataFrame:
+    """Customers mart rows whose mean pickup-to-delivery minutes are zero or below."""
     return check_greater_than_zero(customers_mart(spark, data_dir, as_of), "average_delivery_time_from_collection")
 
 
 def customers_mart_order_time_positive(spark: SparkSession, data_dir: str, as_of: AsOf = REPORT_DATE) -> DataFrame:
+    """Customers mart rows whose mean order-to-delivery minutes are zero or below."""
     return check_greater_than_zero(customers_mart(spark, data_dir, as_of), "average_delivery_time_from_order")
 
 
@@ -242,21 +266,25 @@ def _run_append(spark: SparkSession, data_dir: str, job: str, start, staged_sche
 
 
 def stream_stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage arriving orders into a table, exactly once; returns the table so far."""
     schema = stage_orders(spark, data_dir).schema
     return _run_append(spark, data_dir, "stage_orders", appenders.stream_stage_orders, schema)
 
 
 def stream_stage_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each arriving payment's order id to a table, exactly once; returns the table so far."""
     schema = stage_payments(spark, data_dir).schema
     return _run_append(spark, data_dir, "stage_payments", appenders.stream_stage_payments, schema)
 
 
 def stream_delivered_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the delivered, staged deliveries table up to date; returns the table so far."""
     schema = delivered_deliveries(spark, data_dir).schema
     return _run_append(spark, data_dir, "delivered_deliveries", appenders.stream_delivered_deliveries, schema)
 
 
 def stream_orders_source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the raw-orders id checks current as orders arrive; returns the two check rows."""
     target = _stream_target(spark, data_dir, "orders_source_checks")
     check_streams.stream_orders_source_checks(
         _sources(spark, data_dir), target, max_files_per_trigger=STREAM_FILES_PER_BATCH
