@@ -67,8 +67,8 @@ def source_check_report(spark: SparkSession, target: StreamTarget) -> DataFrame:
         log = spark.read.schema(FAILURE_LOG_SCHEMA).parquet(target.output_path)
     except AnalysisException:
         log = spark.createDataFrame([], FAILURE_LOG_SCHEMA)
-    unique_rule, not_null_rule = SOURCE_RULES
-    assert unique_rule.check_name == UNIQUE and not_null_rule.check_name == NOT_NULL
+    by_check = {rule.check_name: rule for rule in SOURCE_RULES}
+    unique_rule, not_null_rule = by_check[UNIQUE], by_check[NOT_NULL]
     summary = log.agg(
         F.count_distinct(F.when(F.col("id").isNotNull() & (F.col("n") > 1), F.col("id"))).alias("__unique"),
         F.max(F.when(F.col("id").isNull(), F.col("n"))).alias("__not_null"),
