@@ -137,6 +137,12 @@ def payments_unmatched_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.payments_unmatched_orders(src.read("stripe", "payments"), src.read("ecomm", "orders"))
 
 
+def undelivered_orders_by_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per raw order status, order rows and those with no successful delivery."""
+    st = _Staged(spark, data_dir)
+    return audits.undelivered_orders_by_status(st.orders, st.deliveries)
+
+
 def customers_without_email(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with a null email, who can never match a survey answer."""
     return audits.customers_without_email(_sources(spark, data_dir).read("ecomm", "customers"))

@@ -13,7 +13,7 @@ from storeroom.plans import jobs
 BATCH_JOBS = [
     "read_orders_source", "stage_customers", "stage_orders", "stage_deliveries", "stage_surveys", "stage_payments",
     "orders_mart", "customers_mart", "customer_order_metrics", "delivered_deliveries", "order_status_mapping",
-    "survey_date_parse_failures", "payments_missing_order_id", "payments_unmatched_orders", "customers_without_email",
+    "survey_date_parse_failures", "payments_missing_order_id", "payments_unmatched_orders", "undelivered_orders_by_status", "customers_without_email",
     "orders_unmatched_customers", "surveys_unmatched_customers", "orders_source_id_unique",
     "orders_source_id_not_null", "orders_mart_id_unique", "orders_mart_id_not_null",
     "orders_mart_collection_time_positive", "orders_mart_order_time_positive", "customers_mart_id_unique",
