@@ -18,7 +18,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from storeroom.functions.cutoffs import AsOf
-from storeroom.operators.checks import check_greater_than_zero, check_not_null, check_unique
+from storeroom.operators.checks import check_greater_than_zero, check_not_null, check_unique, combine_results
 from storeroom.plans import audits, build, marts, quality, staging
 from storeroom.sources.catalog import SourceCatalog
 from storeroom.sources.locations import checkpoint_root, location_tag, warehouse_root
@@ -220,8 +220,13 @@ def source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_checks(spark: SparkSession, data_dir: str, as_of: AsOf = REPORT_DATE) -> DataFrame:
     """All ten declared checks, one summary row per rule."""
-    return quality.data_checks(
-        read_orders_source(spark, data_dir), orders_mart(spark, data_dir), customers_mart(spark, data_dir, as_of)
+    st = _Staged(spark, data_dir)
+    return combine_results(
+        [
+            quality.source_checks(read_orders_source(spark, data_dir)),
+            quality.customers_mart_checks(customers_mart(spark, data_dir, as_of)),
+            quality.orders_mart_checks_from_staged(st.orders, st.deliveries),
+        ]
     )
 
 

@@ -11,7 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeroom.operators.checks import GREATER_THAN_ZERO, NOT_NULL, UNIQUE, Rule, combine_results, rule_failures
+from storeroom.functions.durations import minutes_between
+from storeroom.operators.checks import (
+    GREATER_THAN_ZERO,
+    NOT_NULL,
+    UNIQUE,
+    Rule,
+    combine_results,
+    rule_failures,
+    summary_to_rule_rows,
+)
 from storeroom.plans.marts import delivered
 from storeroom.sources.catalog import require_columns
 
@@ -92,3 +101,42 @@ def orders_mart_repeated_ids(staged_orders: DataFrame, staged_deliveries: DataFr
     return per_order.where(F.col("order_id").isNotNull() & (F.col("__mart_rows") > 1)).select(
         F.col("order_id").alias("unique_field"), F.col("__mart_rows").alias("n_records")
     )
+
+
+def orders_mart_checks_from_staged(staged_orders: DataFrame, staged_deliveries: DataFrame) -> DataFrame:
+    """The four orders mart rules, evaluated from the staged inputs without the mart.
+
+    * ids held by several mart rows follow from per-id counts of order rows and
+      successful deliveries;
+    * mart rows with a null id are the order rows with a null id, since a null
+      id never matches a delivery;
+    * a duration can only be zero or negative on a mart row that pairs an order
+      with a delivery, so both duration rules count over the inner join of the
+      two, which adaptive execution can split on either side; order rows
+      without a delivery have null durations and pass.
+    """
+    unique_rule, not_null_rule, collection_rule, order_rule = ORDERS_MART_RULES
+    require_columns(staged_orders, ["order_id", "ordered_at"], "orders mart checks orders")
+    require_columns(staged_deliveries, ["order_id", "picked_up_at", "delivered_at"], "orders mart checks deliveries")
+
+    per_order = _mart_rows_per_order(staged_orders, staged_deliveries)
+    repeated = per_order.agg(
+        F.count_if(F.col("order_id").isNotNull() & (F.col("__mart_rows") > 1)).alias("__unique")
+    )
+    null_ids = staged_orders.agg(F.count_if(staged_orders["order_id"].isNull()).alias("__not_null"))
+
+    orders = staged_orders.where(staged_orders["order_id"].isNotNull()).select("order_id", "ordered_at")
+    done = delivered(staged_deliveries)
+    done = done.select(done["order_id"].alias("__delivery_order_id"), "picked_up_at", "delivered_at")
+    pairs = orders.join(done, orders["order_id"] == done["__delivery_order_id"], "inner")
+    durations = pairs.agg(
+        F.count_if(minutes_between(pairs["picked_up_at"], pairs["delivered_at"]) <= 0).alias("__collection"),
+        F.count_if(minutes_between(pairs["ordered_at"], pairs["delivered_at"]) <= 0).alias("__order"),
+    )
+    return combine_results(
+        [
+            summary_to_rule_rows(repeated, [(unique_rule, "__unique")]),
+            summary_to_rule_rows(null_ids, [(not_null_rule, "__not_null")]),
+            summary_to_rule_rows(durations, [(collection_rule, "__collection"), (order_rule, "__order")]),
+        ]
+    )

@@ -98,3 +98,15 @@ def test_repeated_mart_ids_without_the_mart(spark, data_root, scale):
     repeated = quality.orders_mart_repeated_ids(orders, deliveries)
     assert repeated.dtypes == check_unique(mart, "order_id").dtypes
     assert rows_of(repeated) == rows_of(check_unique(mart, "order_id"))
+
+
+@pytest.mark.parametrize("scale", ["fixture", "sf0.001", "sf0.01", "odd"])
+def test_orders_mart_rules_without_the_mart(spark, data_root, scale):
+    from storeroom.operators.checks import rule_failures
+    from storeroom.plans import quality
+
+    orders, deliveries = _orders_mart_inputs(spark, data_root, scale)
+    by_rows = rule_failures(marts.orders_mart(orders, deliveries), quality.ORDERS_MART_RULES)
+    by_parts = quality.orders_mart_checks_from_staged(orders, deliveries)
+    assert by_parts.dtypes == by_rows.dtypes
+    assert rows_of(by_parts) == rows_of(by_rows)
