@@ -95,3 +95,12 @@ def test_hot_right_key_is_split(spark, no_static_broadcast):
     finally:
         for k, v in previous.items():
             spark.conf.set(k, v)
+
+
+def test_mart_row_listings_keep_only_the_branches_that_can_fail(spark, data_dir, no_static_broadcast):
+    # Non-positive durations exist only on order-delivery pairs, null ids only
+    # on order rows without an id: Catalyst drops the other parts of the join.
+    durations = plan_of(jobs.orders_mart_collection_time_positive(spark, data_dir))
+    assert "Inner" in durations and "LeftOuter" not in durations and "Union" not in durations
+    null_ids = plan_of(jobs.orders_mart_id_not_null(spark, data_dir))
+    assert "Join" not in null_ids and "Exchange" not in null_ids
