@@ -98,9 +98,13 @@ def test_hot_right_key_is_split(spark, no_static_broadcast):
 
 
 def test_mart_row_listings_keep_only_the_branches_that_can_fail(spark, data_dir, no_static_broadcast):
-    # Non-positive durations exist only on order-delivery pairs, null ids only
-    # on order rows without an id: Catalyst drops the other parts of the join.
+    # Non-positive durations exist only on order-delivery pairs: Catalyst
+    # drops the parts of the join whose durations are null when planning.
     durations = plan_of(jobs.orders_mart_collection_time_positive(spark, data_dir))
     assert "Inner" in durations and "LeftOuter" not in durations and "Union" not in durations
-    null_ids = plan_of(jobs.orders_mart_id_not_null(spark, data_dir))
-    assert "Join" not in null_ids and "Exchange" not in null_ids
+    # Null ids exist only on order rows without an id: the keyed parts come
+    # back empty and adaptive execution drops them while running.
+    null_ids = jobs.orders_mart_id_not_null(spark, data_dir)
+    null_ids.collect()
+    final = plan_of(null_ids, "simple").split("== Initial Plan ==")[0]
+    assert "Join" not in final
