@@ -79,3 +79,13 @@ def test_empty_inputs(spark):
     assert len(rows) == 4 and all(r.count_orders == 0 and r.count_orders_last_30_days is None for r in rows)
     report = quality.data_checks(empty["orders"], mart, customers.limit(0))
     assert all(r.failures == 0 and r.passed for r in report.collect())
+
+
+def test_reporting_date_defaults_to_today(spark):
+    import datetime as dt
+
+    raw = frames(spark)
+    orders, deliveries = staging.stage_orders(raw["orders"]), staging.stage_deliveries(raw["deliveries"])
+    today = marts.customer_metrics_from_orders(orders, deliveries)
+    pinned = marts.customer_metrics_from_orders(orders, deliveries, as_of=dt.date.today())
+    assert sorted(map(tuple, today.collect()), key=str) == sorted(map(tuple, pinned.collect()), key=str)
