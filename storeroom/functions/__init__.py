@@ -7,7 +7,7 @@ the data path.
 
 from storeroom.functions.cutoffs import TRAILING_DAYS, as_of_date, lookback_cutoff
 from storeroom.functions.dates import parse_mixed_date
-from storeroom.functions.durations import minute_number, minutes_between
+from storeroom.functions.durations import day_number, minute_number, minute_of_day, minutes_between
 from storeroom.functions.json_fields import json_text_field
 from storeroom.functions.status import STATUS_LABELS, normalized_order_status
 
@@ -16,8 +16,10 @@ __all__ = [
     "TRAILING_DAYS",
     "as_of_date",
     "json_text_field",
+    "day_number",
     "lookback_cutoff",
     "minute_number",
+    "minute_of_day",
     "minutes_between",
     "normalized_order_status",
     "parse_mixed_date",

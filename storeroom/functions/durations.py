@@ -27,15 +27,23 @@ def minutes_between(start: Column | str, end: Column | str) -> Column:
     )
 
 
+def day_number(ts: Column | str) -> Column:
+    """Whole days from 1970-01-01 to the wall-clock date of ``ts``, as BIGINT."""
+    return F.datediff(_as_column(ts), F.lit("1970-01-01")).cast("long")
+
+
+def minute_of_day(ts: Column | str) -> Column:
+    """Minutes since midnight of ``ts``, cut to the minute, as BIGINT."""
+    ts = _as_column(ts)
+    return F.hour(ts).cast("long") * F.lit(60) + F.minute(ts).cast("long")
+
+
 def minute_number(ts: Column | str) -> Column:
     """Whole minutes from 1970-01-01 00:00 to ``ts`` cut to the minute, wall-clock.
 
     ``minutes_between(a, b)`` equals ``minute_number(b) - minute_number(a)``,
-    which lets sums of durations be computed from per-side sums.
+    and ``minute_number`` is ``day_number * 1440 + minute_of_day``; sums of
+    durations can therefore be assembled from per-side sums of the two parts,
+    which stay far from 64-bit overflow even over hundreds of billions of rows.
     """
-    ts = _as_column(ts)
-    return (
-        F.datediff(ts, F.lit("1970-01-01")).cast("long") * F.lit(1440)
-        + F.hour(ts).cast("long") * F.lit(60)
-        + F.minute(ts).cast("long")
-    )
+    return day_number(ts) * F.lit(1440) + minute_of_day(ts)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storeroom.functions.cutoffs import TRAILING_DAYS, AsOf, lookback_cutoff
-from storeroom.functions.durations import minute_number, minutes_between
+from storeroom.functions.durations import day_number, minute_of_day, minutes_between
 from storeroom.operators.aggregates import customer_order_metrics
 from storeroom.operators.joins import keep_all_left_join
 from storeroom.sources.catalog import require_columns
@@ -97,7 +97,8 @@ def customer_metrics_from_orders(
     can be assembled from per-order sums: an order row stands for
     ``max(1, deliveries)`` mart rows, and minutes from ordering add up as the
     deliveries' minute numbers less the order's minute number times their
-    count. Deliveries are first reduced to one row per order id (with a
+    count (summed as days and minutes of the day, so that even an order with
+    hundreds of billions of deliveries stays within 64-bit sums). Deliveries are first reduced to one row per order id (with a
     map-side partial step, so an order holding a third of all deliveries costs
     nothing extra), and orders then join those unique rows: no fan-out is
     materialized and no join side can hold a hot key the join cannot split.
@@ -110,7 +111,8 @@ def customer_metrics_from_orders(
         F.count(F.lit(1)).alias("__deliveries"),
         F.sum(minutes_between(done["picked_up_at"], done["delivered_at"])).alias("__collection_sum"),
         F.count(minutes_between(done["picked_up_at"], done["delivered_at"])).alias("__collection_n"),
-        F.sum(minute_number(done["delivered_at"])).alias("__delivered_minute_sum"),
+        F.sum(day_number(done["delivered_at"])).alias("__delivered_day_sum"),
+        F.sum(minute_of_day(done["delivered_at"])).alias("__delivered_clock_sum"),
         F.count(done["delivered_at"]).alias("__delivered_n"),
     )
     orders = staged_orders.select("order_id", "customer_id", "ordered_at")
@@ -120,10 +122,14 @@ def customer_metrics_from_orders(
     rows = F.greatest(F.coalesce(joined["__deliveries"], zero), F.lit(1).cast("long"))
     has_time = joined["ordered_at"].isNotNull()
     timed_n = F.when(has_time, F.coalesce(joined["__delivered_n"], zero)).otherwise(zero)
+    delivered_n = F.coalesce(joined["__delivered_n"], zero)
+    # Sum of delivery minute numbers less the order's, per part: days and
+    # minutes of the day are summed apart so no partial sum nears overflow.
     timed_sum = F.when(
         has_time,
-        F.coalesce(joined["__delivered_minute_sum"], zero)
-        - F.coalesce(joined["__delivered_n"], zero) * minute_number(joined["ordered_at"]),
+        (F.coalesce(joined["__delivered_day_sum"], zero) - delivered_n * day_number(joined["ordered_at"]))
+        * F.lit(1440)
+        + (F.coalesce(joined["__delivered_clock_sum"], zero) - delivered_n * minute_of_day(joined["ordered_at"])),
     ).otherwise(zero)
     per_row = joined.select(
         "customer_id",
