@@ -73,7 +73,7 @@ def data_checks(raw_orders: DataFrame, orders_mart_rows: DataFrame, customers_ma
 
 
 def _mart_rows_per_order(staged_orders: DataFrame, staged_deliveries: DataFrame) -> DataFrame:
-    """Per order id (null as one group): the number of orders mart rows it makes."""
+    """Per order id (null as one group): order rows, deliveries and the mart rows they make."""
     require_columns(staged_orders, ["order_id"], "orders mart checks orders")
     require_columns(staged_deliveries, ["order_id", "delivery_status"], "orders mart checks deliveries")
     orders = staged_orders.groupBy("order_id").agg(F.count(F.lit(1)).alias("__order_rows"))
@@ -84,6 +84,8 @@ def _mart_rows_per_order(staged_orders: DataFrame, staged_deliveries: DataFrame)
     zero = F.lit(0).cast("long")
     return joined.select(
         "order_id",
+        joined["__order_rows"],
+        F.coalesce(joined["__deliveries"], zero).alias("__deliveries"),
         (joined["__order_rows"] * F.greatest(F.coalesce(joined["__deliveries"], zero), F.lit(1).cast("long"))).alias(
             "__mart_rows"
         ),
@@ -120,8 +122,12 @@ def orders_mart_checks_from_staged(staged_orders: DataFrame, staged_deliveries:
     require_columns(staged_deliveries, ["order_id", "picked_up_at", "delivered_at"], "orders mart checks deliveries")
 
     per_order = _mart_rows_per_order(staged_orders, staged_deliveries)
+    # An id has several mart rows when it has several order rows or several
+    # deliveries; testing the counts avoids multiplying two large ones.
     repeated = per_order.agg(
-        F.count_if(F.col("order_id").isNotNull() & (F.col("__mart_rows") > 1)).alias("__unique")
+        F.count_if(
+            F.col("order_id").isNotNull() & ((F.col("__order_rows") > 1) | (F.col("__deliveries") > 1))
+        ).alias("__unique")
     )
     null_ids = staged_orders.agg(F.count_if(staged_orders["order_id"].isNull()).alias("__not_null"))
 
