@@ -112,3 +112,27 @@ def test_status_labels_follow_the_rules(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "s string")
     got = [r[0] for r in df.select(normalized_order_status("s")).collect()]
     assert got == [expected_label(v) for v in values]
+
+
+keys = st.one_of(st.none(), st.integers(min_value=0, max_value=6))
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(keys, st.integers(0, 3)), max_size=40),
+    st.lists(st.tuples(keys, st.integers(0, 3)), max_size=40),
+)
+def test_keep_all_left_join_is_a_left_join(spark, left_rows, right_rows):
+    from collections import Counter
+
+    from storeroom.operators.joins import keep_all_left_join, rows_without_match
+
+    left = spark.createDataFrame(left_rows, "k bigint, lv int")
+    right = spark.createDataFrame(right_rows, "rk bigint, rv int")
+    ours = Counter(tuple(r) for r in keep_all_left_join(left, right, "k", "rk").collect())
+    plain = Counter(tuple(r) for r in left.join(right, left["k"] == right["rk"], "left").collect())
+    assert ours == plain
+
+    right_keys = {k for k, _ in right_rows if k is not None}
+    expected = Counter(row for row in left_rows if row[0] is None or row[0] not in right_keys)
+    assert Counter(tuple(r) for r in rows_without_match(left, right, "k", "rk").collect()) == expected
