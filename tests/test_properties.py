@@ -136,3 +136,50 @@ def test_keep_all_left_join_is_a_left_join(spark, left_rows, right_rows):
     right_keys = {k for k, _ in right_rows if k is not None}
     expected = Counter(row for row in left_rows if row[0] is None or row[0] not in right_keys)
     assert Counter(tuple(r) for r in rows_without_match(left, right, "k", "rk").collect()) == expected
+
+
+small_times = st.one_of(
+    st.none(),
+    st.datetimes(min_value=dt.datetime(2024, 12, 1), max_value=dt.datetime(2025, 2, 1)),
+)
+order_rows = st.lists(
+    st.tuples(st.one_of(st.none(), st.integers(1, 8)), st.one_of(st.none(), st.integers(1, 3)), small_times,
+              st.sampled_from(["sent", "delivered", None])),
+    max_size=25,
+)
+delivery_rows = st.lists(
+    st.tuples(st.integers(1, 99), st.one_of(st.none(), st.integers(1, 9)),
+              st.sampled_from(["delivered", "delivered", "DELIVERED", "failed", None]), small_times, small_times),
+    max_size=25,
+)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(order_rows, delivery_rows)
+def test_fan_out_free_results_equal_results_over_mart_rows(spark, orders, deliveries):
+    from support import rows_of
+
+    from storeroom.plans import marts, staging
+
+    raw_orders = spark.createDataFrame(
+        [(i, c, t, s, None) for i, c, t, s in orders],
+        "id bigint, customer_id bigint, created_at timestamp_ntz, status string, total_amount decimal(12,2)",
+    )
+    raw_deliveries = spark.createDataFrame(
+        deliveries, "id bigint, order_id bigint, status string, picked_up_at timestamp_ntz, delivered_at timestamp_ntz"
+    )
+    staged_orders, staged_deliveries = staging.stage_orders(raw_orders), staging.stage_deliveries(raw_deliveries)
+    by_rows = marts.customer_metrics(marts.orders_mart(staged_orders, staged_deliveries), as_of="2025-01-15")
+    by_sums = marts.customer_metrics_from_orders(staged_orders, staged_deliveries, as_of="2025-01-15")
+    assert rows_of(by_sums) == rows_of(by_rows)
+
+    from storeroom.operators.checks import check_unique, rule_failures
+    from storeroom.plans import quality
+
+    mart = marts.orders_mart(staged_orders, staged_deliveries)
+    assert rows_of(quality.orders_mart_checks_from_staged(staged_orders, staged_deliveries)) == rows_of(
+        rule_failures(mart, quality.ORDERS_MART_RULES)
+    )
+    assert rows_of(quality.orders_mart_repeated_ids(staged_orders, staged_deliveries)) == rows_of(
+        check_unique(mart, "order_id")
+    )
