@@ -232,11 +232,17 @@ def data_checks(spark: SparkSession, data_dir: str, as_of: AsOf = REPORT_DATE) -
 
 # Builds that write tables.
 
+# Schema the builds publish their tables in, apart from any session views
+# that share the model names.
+MODELS_DATABASE = "storeroom_models"
+
+
 def _build_context(spark: SparkSession, data_dir: str, as_of: AsOf) -> build.BuildContext:
     return build.BuildContext(
         sources=_sources(spark, data_dir),
         target_root=f"{warehouse_root(spark)}/models",
         as_of=as_of,
+        database=MODELS_DATABASE,
     )
 
 

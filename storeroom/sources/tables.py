@@ -52,6 +52,8 @@ def publish_table(
     spark = df.sparkSession
     path = f"{root.rstrip('/')}/{name}/run={run_id}"
     df.write.format(file_format).mode("errorifexists").save(path)
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
     qualified = f"{database}.{name}" if database else name
     point_table(spark, qualified, path, file_format)
     return spark.read.table(qualified)

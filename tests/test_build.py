@@ -91,3 +91,17 @@ def test_build_and_test_fail_fast_skips_downstream(spark, data_dir):
     kinds = [r.kind for r in sorted(report.collect(), key=lambda r: r.step)]
     assert kinds[:2] == ["check", "check"]
     assert kinds[2:] == ["skipped"] * len(build.MODEL_TABLES)
+
+
+def test_build_job_is_not_confused_by_views_named_like_models(spark, data_dir):
+    raw = spark.read.parquet(os.path.join(data_dir, "customers.parquet"))
+    raw.createOrReplaceTempView("customers")
+    raw.createOrReplaceTempView("orders")
+    try:
+        built = jobs.build_all_models(spark, data_dir)
+        assert built.columns[0] == "customer_id"
+        assert rows_of(built) == rows_of(jobs.customers_mart(spark, data_dir))
+        assert spark.table(f"{jobs.MODELS_DATABASE}.orders").columns[0] == "order_id"
+    finally:
+        spark.catalog.dropTempView("customers")
+        spark.catalog.dropTempView("orders")
