@@ -98,10 +98,12 @@ def customer_metrics_from_orders(
     ``max(1, deliveries)`` mart rows, and minutes from ordering add up as the
     deliveries' minute numbers less the order's minute number times their
     count (summed as days and minutes of the day, so that even an order with
-    hundreds of billions of deliveries stays within 64-bit sums). Deliveries are first reduced to one row per order id (with a
-    map-side partial step, so an order holding a third of all deliveries costs
-    nothing extra), and orders then join those unique rows: no fan-out is
-    materialized and no join side can hold a hot key the join cannot split.
+    hundreds of billions of deliveries stays within 64-bit sums).
+
+    Deliveries are first reduced to one row per order id (with a map-side
+    partial step, so an order holding a third of all deliveries costs nothing
+    extra), and orders then join those unique rows: no fan-out is materialized
+    and no join side can hold a hot key the join cannot split.
     """
     require_columns(staged_orders, ["order_id", "customer_id", "ordered_at"], "customer metrics orders")
     require_columns(staged_deliveries, ["order_id", "picked_up_at", "delivered_at"], "customer metrics deliveries")
@@ -121,8 +123,8 @@ def customer_metrics_from_orders(
     zero = F.lit(0).cast("long")
     rows = F.greatest(F.coalesce(joined["__deliveries"], zero), F.lit(1).cast("long"))
     has_time = joined["ordered_at"].isNotNull()
-    timed_n = F.when(has_time, F.coalesce(joined["__delivered_n"], zero)).otherwise(zero)
     delivered_n = F.coalesce(joined["__delivered_n"], zero)
+    timed_n = F.when(has_time, delivered_n).otherwise(zero)
     # Sum of delivery minute numbers less the order's, per part: days and
     # minutes of the day are summed apart so no partial sum nears overflow.
     timed_sum = F.when(
