@@ -23,3 +23,9 @@ def test_writes_result(spark, data_root):
 def test_rejects_date_for_undated_job(data_root):
     with pytest.raises(SystemExit):
         main(["orders_mart", os.path.join(data_root, "sf0.001"), "--as-of", "2025-01-15", "--show"])
+
+
+def test_reporting_date_today(spark, data_root):
+    out = os.path.join(tempfile.mkdtemp(prefix="cli-"), "metrics")
+    assert main(["customer_order_metrics", os.path.join(data_root, "sf0.001"), "--as-of", "today", "--output", out]) == 0
+    assert spark.read.parquet(out).count() > 0
