@@ -53,7 +53,7 @@ def test_groups_equal_brute_force(documents, prose):
     assert found == {i: (mark, expected[i]) for i, mark in marks}
     assert len(set(expected.values())) < len(rows) - 10
     kept = first_of_each_group(documents(rows + rows[:2] + [(None, "x", "s")]))
-    assert sorted(r.doc_id or -1 for r in kept.collect()) == sorted({*expected.values(), -1})
+    assert sorted(-1 if r.doc_id is None else r.doc_id for r in kept.collect()) == sorted({*expected.values(), -1})
     assert kept.columns == documents(rows).columns
 
 
