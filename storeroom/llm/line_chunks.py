@@ -71,7 +71,8 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([batch.column(0).take(row), place, key, pa.array([r[3] for r in rows], pa.binary())],
                                           ["doc_id", "place", "key", "chunk"])
 
-    texts = checkpointed(map_batches(known.join(places, "doc_id"), cut, "doc_id long, place long, key long, chunk binary"))
+    # Both joins below deal out the same texts by id, so Spark shuffles them once.
+    texts = map_batches(known.join(places, "doc_id"), cut, "doc_id long, place long, key long, chunk binary")
     firsts = texts.groupBy("key", "chunk").agg(F.min(at).alias("first"))
     gone = (texts.join(firsts, ["key", "chunk"]).where(at != F.col("first"))
             .groupBy("doc_id").agg(F.collect_set(F.struct("place", "key")).alias("gone")))
@@ -93,4 +94,6 @@ def without_repeated_chunks(docs: DataFrame) -> DataFrame:
         return pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), pa.array(removed, pa.int64())],
                                           ["doc_id", "text", "removed_lines"])
 
-    return map_batches(slim.join(gone, "doc_id", "left").select("doc_id", "text", "gone"), rebuild, "doc_id long, text string, removed_lines long")
+    schema = "doc_id long, text string, removed_lines long"
+    others = slim.where("doc_id is null or text is null").withColumn("removed_lines", F.lit(0).cast("long"))
+    return map_batches(known.join(gone, "doc_id", "left").select("doc_id", "text", "gone"), rebuild, schema).union(others)
