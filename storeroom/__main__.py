@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="storeroom", description="Run one storeroom job.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("data_dir", help="folder holding the raw tables as <name>.parquet")
-    parser.add_argument("--as-of", help="reporting date YYYY-MM-DD, or 'today' (default: the jobs' reporting date)")
+    parser.add_argument("--as-of", help="reporting date YYYY-MM-DD, or 'today' (the default)")
     target = parser.add_mutually_exclusive_group(required=True)
     target.add_argument("--output", help="write the result here as Parquet, replacing it")
     target.add_argument("--show", action="store_true", help="print the result instead")

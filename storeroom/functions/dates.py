@@ -9,7 +9,7 @@ accepted, after trimming surrounding spaces:
 
 A two-digit year is placed in the hundred years starting at
 ``century_start`` (1970 by default, so ``69`` is 2069 and ``70`` is 1970).
-Anything else, including impossible calendar days, gives null; the parse never
+Anything else, including impossible calendar days and the year 0000, gives null; the parse never
 raises, so one bad cell cannot fail a job.
 """
 
@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 DEFAULT_CENTURY_START = 1970
 
 # Accepted shapes, matched against the trimmed text.
-SHORT_YEAR_SHAPE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
-LONG_YEAR_SHAPE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-ISO_SHAPE = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+SHORT_YEAR_SHAPE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
+LONG_YEAR_SHAPE = r"^([0-9]{1,2})/([0-9]{1,2})/((?!0000)[0-9]{4})\z"
+ISO_SHAPE = r"^((?!0000)[0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 
 
 def _as_column(column: Column | str) -> Column:

@@ -21,8 +21,10 @@ def json_text_field(document: Column | str, key: str) -> Column:
     if not key or any(ch in key for ch in ".[]'\"$*"):
         raise ValueError(f"json_text_field reads one plain top-level key, got {key!r}")
     document = _as_column(document)
-    # get_json_object parses the whole top-level object and gives null on any
-    # error inside it, but ignores text after its closing brace; a document
-    # must end there, white space aside.
+    # Read as the only element of an array, the document must be valid to its
+    # last character. The closing brace rules out plain values and cut-off text.
     closed = F.endswith(F.rtrim(document, F.lit(" \t\r\n")), F.lit("}"))
-    return F.when(closed, F.get_json_object(document, f"$.{key}"))
+    elements = F.from_json(
+        F.concat(F.lit("["), document, F.lit("]")), f"array<struct<`{key}`:string>>", {"allowSingleQuotes": "false"}
+    )
+    return F.when(closed & (F.size(elements) == 1), F.get(elements, F.lit(0))[key])

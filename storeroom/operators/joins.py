@@ -80,10 +80,9 @@ def keep_all_left_join(
 def rows_without_match(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
     """Left rows whose key is null or equals no non-null ``right_key`` value.
 
-    Rows keep their columns and multiplicity. The right side contributes only
-    its distinct keys, so a hot key there costs nothing; a hot or null key on
-    the left is split by adaptive execution like any skewed partition.
+    Rows keep their columns and multiplicity. Both sides reach the join straight
+    from their shuffle, so adaptive execution can split a hot or null key on the
+    left; a distinct step on the right would prevent that.
     """
-    keys = right.where(right[right_key].isNotNull()).select(right[right_key].alias("__match_key")).distinct()
-    keys = keys.hint("shuffle_hash")
+    keys = right.where(right[right_key].isNotNull()).select(right[right_key].alias("__match_key"))
     return left.join(keys, left[left_key] == keys["__match_key"], "left_anti")

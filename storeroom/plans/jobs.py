@@ -7,12 +7,11 @@ Jobs that write tables put them under the session's warehouse directory and
 keep streaming progress under its checkpoint directory.
 
 Jobs that depend on a reporting date take ``as_of``; by default they report as
-of :data:`REPORT_DATE`, and ``as_of=None`` reports as of the current date.
+of the current date.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +24,6 @@ from storeroom.sources.locations import checkpoint_root, location_tag, warehouse
 from storeroom.streaming import appenders
 from storeroom.streaming import source_checks as check_streams
 
-# Reporting date of the packaged jobs.
-REPORT_DATE = dt.date(2025, 1, 15)
-
 
 def _sources(spark: SparkSession, data_dir: str) -> SourceCatalog:
     return SourceCatalog(spark, data_dir)
@@ -96,13 +92,13 @@ def orders_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.orders_mart(st.orders, st.deliveries)
 
 
-def customer_order_metrics(spark: SparkSession, data_dir: str, as_of: AsOf = REPORT_DATE) -> DataFrame:
+def customer_order_metrics(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Order metrics per customer id of the orders mart, computed without its fan-out."""
     st = _Staged(spark, data_dir)
     return marts.customer_metrics_from_orders(st.orders, st.deliveries, as_of=as_of)
 
 
-def customers_mart(spark: SparkSession, data_dir: str, as_of: AsOf = REPORT_DATE) -> DataFrame:
+def customers_mart(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Every customer with each survey answer and their order metrics as of ``as_of``."""
     st = _Staged(spark, data_dir)
     metrics = marts.customer_metrics_from_orders(st.orders, st.deliveries, as_of=as_of)
@@ -193,22 +189,22 @@ def orders_mart_order_time_positive(spark: SparkSession, data_dir: str) -> DataF
     return check_greater_than_zero(orders_mart(spark, data_dir), "delivery_time_from_order")
 
 
-def customers_mart_id_unique(spark: SparkSession, data_dir: str, as_of: AsOf = REPORT_DATE) -> DataFrame:
+def customers_mart_id_unique(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Customer ids held by several customers mart rows (several survey answers), with counts."""
     return check_unique(customers_mart(spark, data_dir, as_of), "customer_id")
 
 
-def customers_mart_id_not_null(spark: SparkSession, data_dir: str, as_of: AsOf = REPORT_DATE) -> DataFrame:
+def customers_mart_id_not_null(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Customers mart rows whose customer id is null."""
     return check_not_null(customers_mart(spark, data_dir, as_of), "customer_id")
 
 
-def customers_mart_collection_time_positive(spark: SparkSession, data_dir: str, as_of: AsOf = REPORT_DATE) -> DataFrame:
+def customers_mart_collection_time_positive(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Customers mart rows whose mean pickup-to-delivery minutes are zero or below."""
     return check_greater_than_zero(customers_mart(spark, data_dir, as_of), "average_delivery_time_from_collection")
 
 
-def customers_mart_order_time_positive(spark: SparkSession, data_dir: str, as_of: AsOf = REPORT_DATE) -> DataFrame:
+def customers_mart_order_time_positive(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Customers mart rows whose mean order-to-delivery minutes are zero or below."""
     return check_greater_than_zero(customers_mart(spark, data_dir, as_of), "average_delivery_time_from_order")
 
@@ -218,7 +214,7 @@ def source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.source_checks(read_orders_source(spark, data_dir))
 
 
-def data_checks(spark: SparkSession, data_dir: str, as_of: AsOf = REPORT_DATE) -> DataFrame:
+def data_checks(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """All ten declared checks, one summary row per rule."""
     st = _Staged(spark, data_dir)
     return combine_results(
@@ -246,12 +242,12 @@ def _build_context(spark: SparkSession, data_dir: str, as_of: AsOf) -> build.Bui
     )
 
 
-def build_all_models(spark: SparkSession, data_dir: str, as_of: AsOf = REPORT_DATE) -> DataFrame:
+def build_all_models(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Write all seven models as tables and return the customers mart table."""
     return build.build_all_models(_build_context(spark, data_dir, as_of))[build.CUSTOMERS]
 
 
-def build_and_test(spark: SparkSession, data_dir: str, as_of: AsOf = REPORT_DATE) -> DataFrame:
+def build_and_test(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """Build all models with each one's checks right after it; returns the step report."""
     return build.build_and_test(_build_context(spark, data_dir, as_of))
 

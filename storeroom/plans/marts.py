@@ -201,13 +201,12 @@ def customers_mart_from_metrics(
     )
     customer_columns = list(staged_customers.columns)
 
-    # Survey answers attach first, while the customers side is still a plain
-    # scan: the survey join fans out and may meet hot addresses, the metrics
-    # join adds at most one row per customer and never fans out.
-    with_answers = keep_all_left_join(staged_customers, answers, "email", "__survey_email")
-    joined = with_answers.join(
-        metrics, with_answers["customer_id"] == metrics["__metrics_customer_id"], "left"
+    # Metrics attach first, while customers are unique; after the survey join a
+    # customer with very many answers would bring all of them to one task.
+    with_metrics = staged_customers.join(
+        metrics, staged_customers["customer_id"] == metrics["__metrics_customer_id"], "left"
     )
+    joined = keep_all_left_join(with_metrics, answers, "email", "__survey_email")
     return joined.select(
         *[joined[c] for c in customer_columns],
         joined["__satisfaction_score"].alias("satisfaction_score"),

@@ -1,7 +1,7 @@
 """Publishing model results as tables.
 
 A model result is written once into a fresh folder named for the run, and
-only after the write has committed is the catalog table pointed at it. So a
+only after the write has committed does the catalog name stand for it. So a
 reader sees either the previous complete result or the new complete one,
 never a half-written table, and a rerun replaces the table whole instead of
 appending to it. Earlier runs' folders are left in place for the operator's
@@ -26,17 +26,21 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part.replace('`', '``')}`" for part in name.split("."))
 
 
-def _sql_string(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def point_table(spark: SparkSession, name: str, path: str, file_format: str = "parquet") -> None:
-    """Create catalog table ``name`` over ``path``, or move it there."""
+    """Let ``name`` stand for the files in ``path``, with their columns and types.
+
+    One statement replaces location and column list together. An external table
+    that holds the name gives it up, and its files stay; a managed table would
+    lose its data and is refused.
+    """
     if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION {_sql_string(path)}")
-        spark.catalog.refreshTable(name)
-    else:
-        spark.sql(f"CREATE TABLE {_quote(name)} USING {file_format} LOCATION {_sql_string(path)}")
+        kind = spark.catalog.getTable(name).tableType
+        if kind == "MANAGED":
+            raise ValueError(f"{name} is a managed table; drop or rename it before publishing under its name")
+        if kind != "VIEW":
+            spark.sql(f"DROP TABLE {_quote(name)}")
+    escaped = path.replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)} AS SELECT * FROM {file_format}.`{escaped}`")
 
 
 def publish_table(

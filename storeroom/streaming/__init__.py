@@ -1,6 +1,7 @@
 """Structured Streaming versions of the staging models and source checks."""
 
 from storeroom.streaming.appenders import (
+    MissingOutputError,
     StreamTarget,
     read_source_stream,
     read_stream_output,
@@ -12,6 +13,7 @@ from storeroom.streaming.appenders import (
 from storeroom.streaming.source_checks import source_check_report, stream_orders_source_checks
 
 __all__ = [
+    "MissingOutputError",
     "StreamTarget",
     "read_source_stream",
     "read_stream_output",

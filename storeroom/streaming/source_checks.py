@@ -20,12 +20,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.utils import AnalysisException
 
 from storeroom.operators.checks import NOT_NULL, UNIQUE, summary_to_rule_rows
 from storeroom.plans.quality import SOURCE_RULES
 from storeroom.sources.catalog import SourceCatalog
-from storeroom.streaming.appenders import StreamTarget, trigger_options, read_source_stream
+from storeroom.streaming.appenders import StreamTarget, read_source_stream, require_output, trigger_options
 
 FAILURE_LOG_SCHEMA = "id bigint, n bigint, batch_id bigint"
 
@@ -49,6 +48,7 @@ def stream_orders_source_checks(
     max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Start the stream that maintains the failure log behind the source checks."""
+    require_output(sources.spark, target)
     orders = read_source_stream(sources, "ecomm", "orders", max_files_per_trigger)
     running = orders.select("id").groupBy("id").agg(F.count(F.lit(1)).alias("n"))
     return (
@@ -63,9 +63,9 @@ def stream_orders_source_checks(
 
 def source_check_report(spark: SparkSession, target: StreamTarget) -> DataFrame:
     """The two check rows as of the last committed micro-batch."""
-    try:
+    if require_output(spark, target):
         log = spark.read.schema(FAILURE_LOG_SCHEMA).parquet(target.output_path)
-    except AnalysisException:
+    else:
         log = spark.createDataFrame([], FAILURE_LOG_SCHEMA)
     by_check = {rule.check_name: rule for rule in SOURCE_RULES}
     unique_rule, not_null_rule = by_check[UNIQUE], by_check[NOT_NULL]

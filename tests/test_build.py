@@ -5,10 +5,12 @@ import tempfile
 from collections import Counter
 
 import pytest
-from support import rows_of
+from pyspark.sql import functions as F
+from support import RAW_TABLES, REPORT_DATE, rows_of
 
 from storeroom.plans import build, jobs
 from storeroom.sources import SourceCatalog
+from storeroom.sources.tables import publish_table
 
 
 @pytest.fixture
@@ -19,7 +21,7 @@ def data_dir(data_root):
 def _context(spark, data_dir, database=None):
     root = tempfile.mkdtemp(prefix="models-")
     return build.BuildContext(sources=SourceCatalog(spark, data_dir), target_root=root,
-                              as_of=jobs.REPORT_DATE, database=database)
+                              as_of=REPORT_DATE, database=database)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -33,7 +35,7 @@ def test_build_writes_every_model_and_returns_customers(spark, data_root, scale)
     tables = {t.name for t in spark.catalog.listTables("build_one")}
     assert tables == set(build.MODEL_TABLES)
     assert built[build.CUSTOMERS].dtypes == jobs.customers_mart(spark, data_dir).dtypes
-    assert rows_of(built[build.CUSTOMERS]) == rows_of(jobs.customers_mart(spark, data_dir))
+    assert rows_of(built[build.CUSTOMERS]) == rows_of(jobs.customers_mart(spark, data_dir, REPORT_DATE))
     assert rows_of(spark.table("build_one.orders")) == rows_of(jobs.orders_mart(spark, data_dir))
     assert rows_of(spark.table("build_one.stg_stripe__payments")) == rows_of(jobs.stage_payments(spark, data_dir))
 
@@ -81,7 +83,7 @@ def test_build_and_test_runs_checks_after_each_model(spark, data_dir):
         (r.name, r.column_name, r.check_name, r.failures) for r in rows if r.kind == "check"
     )
     expected = Counter(
-        (r.table_name, r.column_name, r.check_name, r.failures) for r in jobs.data_checks(spark, data_dir).collect()
+        (r.table_name, r.column_name, r.check_name, r.failures) for r in jobs.data_checks(spark, data_dir, REPORT_DATE).collect()
     )
     assert checks == expected
 
@@ -98,10 +100,40 @@ def test_build_job_is_not_confused_by_views_named_like_models(spark, data_dir):
     raw.createOrReplaceTempView("customers")
     raw.createOrReplaceTempView("orders")
     try:
-        built = jobs.build_all_models(spark, data_dir)
+        built = jobs.build_all_models(spark, data_dir, REPORT_DATE)
         assert built.columns[0] == "customer_id"
-        assert rows_of(built) == rows_of(jobs.customers_mart(spark, data_dir))
+        assert rows_of(built) == rows_of(jobs.customers_mart(spark, data_dir, REPORT_DATE))
         assert spark.table(f"{jobs.MODELS_DATABASE}.orders").columns[0] == "order_id"
     finally:
         spark.catalog.dropTempView("customers")
         spark.catalog.dropTempView("orders")
+
+
+def test_rebuild_follows_changed_sources(spark, data_dir, tmp_path):
+    raw = {name: spark.read.parquet(f"{data_dir}/{name}.parquet") for name in RAW_TABLES}
+
+    def build_from(folder, tables):
+        for name, df in tables.items():
+            df.write.parquet(f"{folder}/{name}.parquet")
+        context = build.BuildContext(sources=SourceCatalog(spark, str(folder)), target_root=str(tmp_path / "models"),
+                                     as_of=REPORT_DATE, database="build_changed")
+        return build.build_all_models(context)
+
+    build_from(tmp_path / "before", raw)
+    changed = raw | {
+        "customers": raw["customers"].withColumn("tier", F.lit("gold")),
+        "orders_us": raw["orders_us"].withColumn("total_amount", F.col("total_amount").cast("decimal(14,4)")),
+    }
+    built = build_from(tmp_path / "after", changed)
+    assert "tier" in spark.table("build_changed.customers").columns
+    assert dict(spark.table("build_changed.orders").dtypes)["total_amount"] == "decimal(14,4)"
+    for name, df in built.items():
+        assert rows_of(spark.table(f"build_changed.{name}")) == rows_of(df)
+
+
+def test_old_external_table_gives_up_its_name(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "old"))
+    spark.sql(f"CREATE TABLE moved_name USING parquet LOCATION '{tmp_path}/old'")
+    published = publish_table(spark.range(5).withColumn("more", F.lit(1)), "moved_name", str(tmp_path / "new"), "one")
+    assert published.columns == ["id", "more"] and published.count() == 5
+    assert spark.read.parquet(str(tmp_path / "old")).count() == 3

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storeroom.operators.joins import keep_all_left_join
-from storeroom.plans import jobs
+from storeroom.plans import audits, jobs
 
 BATCH_JOBS = [
     "read_orders_source", "stage_customers", "stage_orders", "stage_deliveries", "stage_surveys", "stage_payments",
@@ -108,3 +108,35 @@ def test_mart_row_listings_keep_only_the_branches_that_can_fail(spark, data_dir,
     null_ids.collect()
     final = plan_of(null_ids, "simple").split("== Initial Plan ==")[0]
     assert "Join" not in final
+
+
+@pytest.mark.parametrize("report", ["orders", "surveys", "payments"])
+def test_hot_unmatched_key_is_split(spark, no_static_broadcast, tmp_path, report):
+    settings = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.files.maxPartitionBytes": "256k",
+    }
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        # A third of all rows carry one key; files keep the rows unsorted by key.
+        key = F.when(F.col("id") % 3 == 0, F.lit(-7)).otherwise(F.col("id"))
+        spark.range(300_000).select(key.alias("key"), F.col("id").alias("value")).write.parquet(str(tmp_path / "left"))
+        spark.range(0, 300_000, 2).write.parquet(str(tmp_path / "right"))
+        left, right = spark.read.parquet(str(tmp_path / "left")), spark.read.parquet(str(tmp_path / "right"))
+        if report == "payments":
+            payments = left.select(F.format_string('{"order_id": %d, "id": %d}', "key", "value").alias("json_data"))
+            listed = audits.payments_unmatched_orders(payments, right)
+        elif report == "surveys":
+            listed = audits.surveys_unmatched_customers(left.withColumnRenamed("key", "customer_email"), right.select(F.col("id").alias("email")))
+        else:
+            listed = audits.orders_unmatched_customers(left.withColumnRenamed("key", "customer_id"), right)
+        assert len(listed.collect()) == 200_000
+        assert "skew=true" in plan_of(listed, "simple").split("== Initial Plan ==")[0]
+    finally:
+        for k, v in previous.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
