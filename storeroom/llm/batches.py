@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
+from types import ModuleType
+from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +31,18 @@ def utf8_values(column: pa.Array) -> list[bytes]:
     return [value or b"" for value in column.cast(pa.large_binary()).to_pylist()]
 
 
+def kept_in_worker(key: Hashable, make: Callable[[], Any]) -> Any:
+    """What ``make`` returns, made once per Python worker and found again by its later tasks.
+
+    Functions sent to executors bring new globals with every task, so the object
+    is kept in a module that lives as long as the worker.
+    """
+    kept = vars(sys.modules.setdefault("_corpus_worker", ModuleType("_corpus_worker"))).setdefault("kept", {})
+    if key not in kept:
+        kept[key] = make()
+    return kept[key]
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df``, written once as a table in the shared checkpoint folder and read from there.
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from storeroom.llm.batches import map_batches
+from storeroom.llm.batches import kept_in_worker, map_batches
 
 END_ID = 2
 ID_BITS = 16
@@ -45,7 +45,10 @@ _ARROW_SCHEMA = pa.schema([
 
 # White space by Unicode's White_Space property, as the vocabulary's word splitting has it.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-_WORDS = re.compile(rf"\n(?![{_SPACE}])|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+# Latin letters and digits end a token where one of these marks follows. Apostrophes are not among them: they begin contractions.
+_LATIN = r"0-9A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
+_MARKS = r"!-&(-/:-@\[-`{-~"
+_WORDS = re.compile(rf"\n(?![{_SPACE}])|[{_SPACE}]*(?:[{_LATIN}]++(?=[{_MARKS}])|[^{_SPACE}]+)|[{_SPACE}]+")
 _PLAIN_WORD = re.compile(f" ?[^{_SPACE}<]+")
 
 
@@ -53,7 +56,8 @@ class WordEncoder:
     """Encodes texts word by word, and each distinct word once.
 
     Byte-level BPE never merges across the start of white space that follows
-    other characters, so the ids of a text are those of its words in a row.
+    other characters, nor from letters to punctuation, so the ids of a text are
+    those of its words in a row.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -192,7 +196,7 @@ def write_shards(docs: DataFrame, path: str, tokenizer_file: str) -> None:
     end id alone. No documents give an empty table.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(vocabulary)
+        encoder = kept_in_worker(("tokens", vocabulary), lambda: WordEncoder(vocabulary))
         doc_ids, encoded, size, part = [], [], 0, 0
         for batch in batches:
             texts = batch.column(1).to_pylist()
