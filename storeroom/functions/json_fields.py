@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,21 +12,32 @@ def _as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def json_text_field(document: Column | str, key: str) -> Column:
-    """Value of the top-level ``key`` of a JSON object, as text.
+def json_text_fields(document: Column | str, keys: Sequence[str]) -> Column:
+    """Values of several top-level ``keys`` of a JSON object, as a struct of texts read in one pass.
 
-    Numbers come back as their digits and strings without quotes. Null when
-    the text is null or not valid JSON, when the key is missing (keys are
-    case-sensitive, nested objects are not searched) or when its value is JSON
-    null. White space and line breaks inside the document do not matter.
+    Each value is as :func:`json_text_field` gives it; the struct is null where
+    the document is null or not valid.
     """
-    if not key or any(ch in key for ch in ".[]'\"$*"):
-        raise ValueError(f"json_text_field reads one plain top-level key, got {key!r}")
+    for key in keys:
+        if not key or any(ch in key for ch in ".[]'\"$*`"):
+            raise ValueError(f"json_text_fields reads plain top-level keys, got {key!r}")
     document = _as_column(document)
     # Read as the only element of an array, the document must be valid to its
     # last character. The closing brace rules out plain values and cut-off text.
     closed = F.endswith(F.rtrim(document, F.lit(" \t\r\n")), F.lit("}"))
+    fields = ", ".join(f"`{key}`:string" for key in keys)
     elements = F.from_json(
-        F.concat(F.lit("["), document, F.lit("]")), f"array<struct<`{key}`:string>>", {"allowSingleQuotes": "false"}
+        F.concat(F.lit("["), document, F.lit("]")), f"array<struct<{fields}>>", {"allowSingleQuotes": "false"}
     )
-    return F.when(closed & (F.size(elements) == 1), F.get(elements, F.lit(0))[key])
+    return F.when(closed & (F.size(elements) == 1), F.get(elements, F.lit(0)))
+
+
+def json_text_field(document: Column | str, key: str) -> Column:
+    """Value of the top-level ``key`` of a JSON object, as text.
+
+    Numbers come back as their digits and strings without quotes. Null when
+    the text is null or not valid JSON, when the key is missing (keys are
+    case-sensitive, nested objects are not searched) or when its value is JSON
+    null. White space and line breaks inside the document do not matter.
+    """
+    return json_text_fields(document, [key])[key]

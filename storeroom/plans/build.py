@@ -36,7 +36,7 @@ CUSTOMERS = "customers"
 MODEL_TABLES = (STG_CUSTOMERS, STG_ORDERS, STG_DELIVERIES, STG_SURVEYS, STG_PAYMENTS, ORDERS, CUSTOMERS)
 
 BUILD_REPORT_SCHEMA = (
-    "step int, kind string, name string, column_name string, check_name string, "
+    "step bigint, kind string, name string, column_name string, check_name string, "
     "rows bigint, failures bigint, passed boolean"
 )
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storeroom.functions.cutoffs import AsOf
 from storeroom.operators.checks import check_greater_than_zero, check_not_null, check_unique, combine_results
-from storeroom.plans import audits, build, marts, quality, staging
+from storeroom.plans import audits, build, history, marts, quality, staging
 from storeroom.sources.catalog import SourceCatalog
 from storeroom.sources.locations import checkpoint_root, location_tag, warehouse_root
 from storeroom.streaming import appenders
@@ -156,6 +156,31 @@ def surveys_unmatched_customers(spark: SparkSession, data_dir: str) -> DataFrame
     return audits.surveys_unmatched_customers(stage_surveys(spark, data_dir), src.read("ecomm", "customers"))
 
 
+# Reports over time.
+
+def order_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored version of an order with the period in which it was current."""
+    return history.order_history(read_orders_source(spark, data_dir))
+
+
+def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who keep ordering, by month of their first order and months since then."""
+    src = _sources(spark, data_dir)
+    return history.customer_retention(src.read("ecomm", "customers"), src.read("ecomm", "orders"))
+
+
+def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's total against its successful payments, to find unpaid and overpaid orders."""
+    src = _sources(spark, data_dir)
+    return history.reconcile_payments(src.read("ecomm", "orders"), src.read("stripe", "payments"))
+
+
+def survey_last_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each survey answer with its customer's last earlier order and that order's delivery time."""
+    st = _Staged(spark, data_dir)
+    return history.survey_last_orders(st.sources.read("ecomm", "customers"), st.orders, st.deliveries, st.surveys)
+
+
 # Checks: each rule's offending rows, and the summary reports.
 
 def orders_source_id_unique(spark: SparkSession, data_dir: str) -> DataFrame:

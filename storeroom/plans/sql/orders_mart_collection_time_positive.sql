@@ -1,37 +1,3 @@
 -- Orders mart rows with a non-positive pickup-to-delivery time
 -- DuckDB over the raw tables registered as views under their stored names.
-WITH stg_orders AS (
-    SELECT *,
-        id AS order_id,
-        created_at AS ordered_at,
-        status AS order_status,
-        CASE
-            WHEN status ILIKE 'ordered' OR status ILIKE 'order_created' THEN 'Ordered'
-            WHEN lower(status) IN ('shipped', 'sent') THEN 'Shipped'
-            WHEN lower(status) IN ('pending', 'waiting', 'processing', 'payment_pending') THEN 'Pending'
-            WHEN status IN ('canceled', 'cancelled') THEN 'Canceled'
-            WHEN status = 'delivered' THEN 'Delivered'
-            ELSE 'Unknown'
-        END AS order_status_normalized
-    FROM orders_us
-),
-stg_deliveries AS (
-    SELECT *, id AS delivery_id, status AS delivery_status
-    FROM deliveries
-),
-delivered AS (
-    SELECT * FROM stg_deliveries WHERE delivery_status = 'delivered'
-),
-orders_mart AS (
-    SELECT
-        o.order_id,
-        o.customer_id,
-        o.ordered_at,
-        o.order_status,
-        o.total_amount,
-        date_diff('minute', o.ordered_at, d.delivered_at) AS delivery_time_from_order,
-        date_diff('minute', d.picked_up_at, d.delivered_at) AS delivery_time_from_collection
-    FROM stg_orders AS o
-    LEFT JOIN delivered AS d ON o.order_id = d.order_id
-)
-SELECT * FROM orders_mart WHERE delivery_time_from_collection <= 0
+SELECT * FROM {orders_mart} AS orders_mart WHERE delivery_time_from_collection <= 0
