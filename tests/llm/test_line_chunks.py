@@ -1,21 +1,20 @@
-from storeroom.llm.line_chunks import line_chunks, without_repeated_chunks
+from storeroom.llm.line_chunks import without_repeated_chunks
 
 
 def expected(rows):
-    seen, out = set(), {}
+    """Remove each two neighbouring lines that stood somewhere before, one text after the other."""
+    seen, out = {}, {}
     for doc_id, text, _ in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
         if text is None:
             out[doc_id] = (None, 0)
             continue
-        kept, removed = [], 0
-        for lines, chunk in line_chunks(text.encode()):
-            if lines > 1 and chunk in seen:
-                removed += lines
-            else:
-                kept.append(chunk)
-            if lines > 1:
-                seen.add(chunk)
-        out[doc_id] = (b"\n".join(kept).decode(), removed)
+        lines, gone = text.split("\n"), set()
+        filled = [i for i, line in enumerate(lines) if line.strip()]
+        for a, b in zip(filled, filled[1:], strict=False):
+            first = seen.setdefault("\n".join(lines[a: b + 1]), (doc_id, a, b))
+            if first != (doc_id, a, b):
+                gone |= set(range(a + (first[0] == doc_id and first[2] == a), b + 1))
+        out[doc_id] = ("\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone))
     return out
 
 
@@ -30,9 +29,10 @@ def test_first_occurrence_stays(documents, prose):
     assert without_repeated_chunks(documents([])).count() == 0
 
 
-def test_chunks_give_the_text_and_resist_shifts(prose):
-    text = "\n".join(prose(i, 5) for i in range(60)).encode()
-    for t in (text, b"", b"\n", b"a\n"):
-        assert b"\n".join(chunk for _, chunk in line_chunks(t)) == t
-    shifted = {chunk for _, chunk in line_chunks(b"new\nlines\n" + text)}
-    assert len([c for _, c in line_chunks(text) if c in shifted]) >= len(line_chunks(text)) - 2
+def test_repeated_blocks_go_whole(documents, prose):
+    blocks = ["\n".join(prose(100 * i + j, 5) for j in range(2 + i % 4)) for i in range(40)]
+    rows = [(i, f"{prose(5000 + i, 5)}\n{block}\n{prose(6000 + i, 5)}", "s") for i, block in enumerate(blocks)]
+    rows += [(100 + i, f"new\n{i}\n{block}\nend {i}", "s") for i, block in enumerate(blocks)]
+    rows += [(200, "Title\n\nabout birds", "s"), (201, "Title\n\nabout trees", "s")]
+    found = {r.doc_id: r.text for r in without_repeated_chunks(documents(rows)).collect()}
+    assert found == {i: text for i, text, _ in rows if i < 100 or i >= 200} | {100 + i: f"new\n{i}\nend {i}" for i in range(40)}
