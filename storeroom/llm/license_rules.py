@@ -37,13 +37,13 @@ LICENSE_NAMES = (
     ("apache-1.1", " apache ", "apache(?: software)?(?: license)?(?: version)? 1 1"),
     ("apache-1.0", " apache ", "apache(?: software)?(?: license)?(?: version)? 1 0"),
     ("bsd", " bsd ", "bsd(?: style)?"),
-    ("bsd-2-clause", " bsd ", "(?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd|freebsd)"),
+    ("bsd-2-clause", "bsd ", "(?:bsd (?:2|two) clause|(?:2|two) clause bsd|simplified bsd|freebsd)"),
     ("bsd-3-clause", " bsd ", "(?:bsd (?:3|three) clause|(?:3|three) clause bsd|new bsd|modified bsd|revised bsd)"),
     ("bsd-4-clause", " bsd ", "(?:bsd (?:4|four) clause|(?:4|four) clause bsd|original bsd)"),
     ("gpl", " gnu ", "gnu (?:general public|gpl)"),
     ("gpl-2.0", " gpl", "(?:gnu )?gpl ?(?:v|version )?2(?: 0)?(?: only| or later)?"),
     ("gpl-3.0", " gpl", "(?:gnu )?gpl ?(?:v|version )?3(?: 0)?(?: only| or later)?"),
-    ("lgpl", " lesser ", "(?:gnu )?(?:lesser|library) general public"),
+    ("lgpl", " general public ", "(?:gnu )?(?:lesser|library) general public"),
     ("lgpl-2.1", " lgpl", "(?:gnu )?lgpl ?(?:v|version )?2(?: 1)?(?: only| or later)?"),
     ("lgpl-3.0", " lgpl", "(?:gnu )?lgpl ?(?:v|version )?3(?: 0)?(?: only| or later)?"),
     ("agpl", " affero ", "(?:gnu )?affero general public"),
@@ -117,19 +117,20 @@ NOTICES = (
     LicenseRule("cc-by-nc-sa", TITLE, " cc by nc sa ", "cc by nc sa(?: [1-4] [05])?"),
     LicenseRule("cc-by-nc-nd", TITLE, " cc by nc nd ", "cc by nc nd(?: [1-4] [05])?"),
     LicenseRule("spdx", TITLE, " spdx ", "spdx license identifier [^ ]+(?: [0-9]+)*"),
-    LicenseRule("copyright", HINT, " copyright ", "copyright(?: c)? (?:19|20)[0-9]{2}(?: (?:19|20)[0-9]{2})?"),
-    LicenseRule("copyright", HINT, " copyright ", "(?:c )?copyright (?:by|held by|owned by) [^ ]+"),
+    LicenseRule("copyright", HINT, "copyright ", "(?:© ?)?copyright(?: c| ©)? ©?(?:19|20)[0-9]{2}(?: (?:19|20)[0-9]{2})?"),
+    LicenseRule("copyright", HINT, "©", "© ?(?:19|20)[0-9]{2}(?: (?:19|20)[0-9]{2})?"),
+    LicenseRule("copyright", HINT, "copyright ", "(?:c |© ?)?copyright (?:© )?(?:by|held by|owned by) [^ ]+"),
     LicenseRule("reserved", HINT, " rights reserved ", "(?:some|no) rights reserved"),
     LicenseRule("proprietary", TITLE, " proprietary ", "(?:confidential and proprietary|proprietary and confidential)"),
     LicenseRule("proprietary", TITLE, " prohibited ", "(?:unauthorized|unauthorised) (?:copying|use|reproduction|distribution)(?: [^ ]+){0,8} prohibited"),
     LicenseRule("no-copy", TITLE, " may not be ", "may not be (?:copied|reproduced|redistributed|rewritten)"),
     LicenseRule("no-copy", TITLE, " written permission ", "without (?:the )?(?:prior |express )?written permission"),
-    LicenseRule("non-commercial", HINT, " commercial use ", "(?:for non ?commercial use only|no commercial use|not for commercial use)"),
+    LicenseRule("non-commercial", HINT, "commercial use ", "(?:for non ?commercial use only|no commercial use|not for commercial use)"),
 )
 
 # Every match of every rule contains one of these, so most documents need no further look.
-SIGNS = (" under ", " licen", " copyright ", " reserved ", " cc by ", " permission ", " public domain ", " redistribution ",
-         " proprietary ", " commercial use ", " prohibited ", " free software ", " as is ", " may not be ")
+SIGNS = (" under ", " licen", "copyright ", "©", " reserved ", " cc by ", " permission ", " public domain ", " redistribution ",
+         " proprietary ", "commercial use ", " prohibited ", " free software ", " as is ", " may not be ")
 
 LICENSE_RULES = BASE_RULES + NOTICES + tuple(
     LicenseRule(label, priority, keyword, form.format(name=name))
