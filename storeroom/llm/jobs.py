@@ -1,7 +1,7 @@
 """Runnable corpus jobs: each takes a Spark session and a folder of Parquet tables.
 
-The folder holds ``documents`` (doc_id, text, source), ``labels`` (doc_id,
-quality), ``benchmark`` (item_id, text), ``pages`` (page_id, url) and
+The folder holds ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id,
+quality, toxic), ``benchmark`` (item_id, text), ``pages`` (page_id, url, html) and
 ``embeddings`` (vec_id, embedding), each as ``<name>.parquet``.
 """
 
@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeroom.llm import cover_trees, decontamination, license_scan, line_chunks, passages, quality_ranking, simhash
-from storeroom.llm import source_mix, url_rules, wavelet_shards
+from storeroom.llm import cover_trees, decontamination, filter_audit, license_scan, line_chunks, page_text, passages
+from storeroom.llm import quality_ranking, simhash, source_mix, spelling_variants, url_rules, wavelet_shards
 from storeroom.llm.batches import new_folder
 
 # Every 100th vector is a query of the search report.
@@ -95,3 +95,18 @@ def quality_scores(spark: SparkSession, path: str) -> DataFrame:
     model = quality_ranking.learn_quality(docs, read_table(spark, path, "labels").where(~held_out))
     scored = quality_ranking.with_quality(docs, model, "score")
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= quality_ranking.ACCEPTED).cast("int").alias("predicted"))
+
+
+def extracted_pages(spark: SparkSession, path: str) -> DataFrame:
+    """The main text of every crawled page, without menus, adverts, comments and the like."""
+    return page_text.page_texts(read_table(spark, path, "pages"))
+
+
+def filter_orders(spark: SparkSession, path: str) -> DataFrame:
+    """What each document filter removes, per language and for every order of the filters."""
+    return filter_audit.filter_interactions(read_table(spark, path, "documents"), read_table(spark, path, "labels"))
+
+
+def word_variants(spark: SparkSession, path: str) -> DataFrame:
+    """The words of all documents with the more frequent spelling that each may stand for."""
+    return spelling_variants.spelling_variants(read_table(spark, path, "documents"))
