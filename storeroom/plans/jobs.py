@@ -16,12 +16,13 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeroom.functions.cutoffs import AsOf
+from storeroom.functions.cutoffs import AsOf, as_of_date
 from storeroom.operators.checks import check_greater_than_zero, check_not_null, check_unique, combine_results
-from storeroom.plans import audits, build, history, marts, quality, staging
+from storeroom.plans import audits, build, history, marts, quality, sales, staging
 from storeroom.sources.catalog import SourceCatalog
 from storeroom.sources.locations import checkpoint_root, location_tag, warehouse_root
 from storeroom.streaming import appenders
+from storeroom.streaming import customers_mart as mart_streams
 from storeroom.streaming import source_checks as check_streams
 
 
@@ -181,6 +182,12 @@ def survey_last_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.survey_last_orders(st.sources.read("ecomm", "customers"), st.orders, st.deliveries, st.surveys)
 
 
+def monthly_sales(spark: SparkSession, data_dir: str, loads: int = 4) -> DataFrame:
+    """Orders and sales per month and status; order rows not yet taken in are, in ``loads`` loads by loading time."""
+    root = f"{warehouse_root(spark)}/reports/monthly_sales-{location_tag(data_dir)}"
+    return sales.monthly_sales(read_orders_source(spark, data_dir), root, loads)
+
+
 # Checks: each rule's offending rows, and the summary reports.
 
 def orders_source_id_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,11 +249,11 @@ def source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_checks(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
     """All ten declared checks, one summary row per rule."""
     st = _Staged(spark, data_dir)
+    metrics = marts.customer_metrics_from_orders(st.orders, st.deliveries, as_of=as_of)
     return combine_results(
         [
-            quality.source_checks(read_orders_source(spark, data_dir)),
-            quality.customers_mart_checks(customers_mart(spark, data_dir, as_of)),
-            quality.orders_mart_checks_from_staged(st.orders, st.deliveries),
+            quality.customers_mart_checks_from_metrics(st.customers, metrics, st.surveys),
+            quality.orders_mart_checks_from_staged(st.orders, st.deliveries, with_source=True),
         ]
     )
 
@@ -328,3 +335,13 @@ def stream_orders_source_checks(spark: SparkSession, data_dir: str) -> DataFrame
         _sources(spark, data_dir), target, max_files_per_trigger=STREAM_FILES_PER_BATCH
     ).awaitTermination()
     return check_streams.source_check_report(spark, target)
+
+
+def stream_customers_mart(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Keep the customers mart current as orders and deliveries arrive; returns the mart so far."""
+    day = spark.range(1).select(as_of_date(as_of)).first()[0]
+    # Sums taken for one reporting date say nothing of another, so each date has its own stream.
+    target, sources = _stream_target(spark, data_dir, f"customers_mart-{day}"), _sources(spark, data_dir)
+    mart_streams.stream_customers_mart(
+        sources, target, day, max_files_per_trigger=STREAM_FILES_PER_BATCH).awaitTermination()
+    return mart_streams.read_customers_mart(sources, target, day)

@@ -106,18 +106,47 @@ def customer_metrics_from_orders(
     and no join side can hold a hot key the join cannot split.
     """
     require_columns(staged_orders, ["order_id", "customer_id", "ordered_at"], "customer metrics orders")
+    orders = staged_orders.select("order_id", "customer_id", "ordered_at", F.lit(1).cast("long").alias("copies"))
+    return metrics_from_sums(customer_sums(orders, delivery_sums(staged_deliveries), days, as_of), days)
+
+
+# What the deliveries of an order add up to, and what an order metric is made of.
+# Sums of disjoint sets of rows add up to the sums of all.
+DELIVERY_SUMS = ("deliveries", "collection_sum", "collection_n", "delivered_day_sum", "delivered_clock_sum", "delivered_n")
+_DURATION_SUMS = ("collection_sum", "collection_n", "order_sum", "order_n")
+
+
+def delivery_sums(staged_deliveries: DataFrame) -> DataFrame:
+    """``order_id`` and ``DELIVERY_SUMS`` over its successful deliveries, one row per order that has any."""
     require_columns(staged_deliveries, ["order_id", "picked_up_at", "delivered_at"], "customer metrics deliveries")
     done = delivered(staged_deliveries)
     done = done.where(done["order_id"].isNotNull())
-    per_order = done.groupBy(done["order_id"].alias("__delivery_order_id")).agg(
-        F.count(F.lit(1)).alias("__deliveries"),
-        F.sum(minutes_between(done["picked_up_at"], done["delivered_at"])).alias("__collection_sum"),
-        F.count(minutes_between(done["picked_up_at"], done["delivered_at"])).alias("__collection_n"),
-        F.sum(day_number(done["delivered_at"])).alias("__delivered_day_sum"),
-        F.sum(minute_of_day(done["delivered_at"])).alias("__delivered_clock_sum"),
-        F.count(done["delivered_at"]).alias("__delivered_n"),
+    sums = (
+        F.count(F.lit(1)),
+        F.sum(minutes_between(done["picked_up_at"], done["delivered_at"])),
+        F.count(minutes_between(done["picked_up_at"], done["delivered_at"])),
+        F.sum(day_number(done["delivered_at"])),
+        F.sum(minute_of_day(done["delivered_at"])),
+        F.count(done["delivered_at"]),
     )
-    orders = staged_orders.select("order_id", "customer_id", "ordered_at")
+    return done.groupBy("order_id").agg(*[column.alias(name) for column, name in zip(sums, DELIVERY_SUMS, strict=True)])
+
+
+def sum_columns(days: Sequence[int] = TRAILING_DAYS) -> tuple[str, ...]:
+    """The columns of :func:`customer_sums` that add up."""
+    return ("count_orders", *_DURATION_SUMS, *[f"count_orders_last_{d}_days" for d in days])
+
+
+def customer_sums(
+    orders: DataFrame, per_order: DataFrame, days: Sequence[int] = TRAILING_DAYS, as_of: AsOf = None
+) -> DataFrame:
+    """Per ``customer_id``, what its order metrics are made of: sums, first and last order.
+
+    ``orders`` has ``order_id``, ``customer_id``, ``ordered_at`` and how many such rows
+    there are (``copies``); ``per_order`` is as :func:`delivery_sums` gives it.
+    """
+    per_order = per_order.select(
+        per_order["order_id"].alias("__delivery_order_id"), *[per_order[c].alias(f"__{c}") for c in DELIVERY_SUMS])
     joined = orders.join(per_order, orders["order_id"] == per_order["__delivery_order_id"], "left")
 
     zero = F.lit(0).cast("long")
@@ -136,22 +165,22 @@ def customer_metrics_from_orders(
     per_row = joined.select(
         "customer_id",
         "ordered_at",
-        rows.alias("__rows"),
-        F.coalesce(joined["__collection_sum"], zero).alias("__collection_sum"),
-        F.coalesce(joined["__collection_n"], zero).alias("__collection_n"),
-        timed_sum.alias("__order_sum"),
-        timed_n.alias("__order_n"),
+        *[
+            (joined["copies"] * value).alias(f"__{name}")
+            for name, value in (
+                ("rows", rows),
+                ("collection_sum", F.coalesce(joined["__collection_sum"], zero)),
+                ("collection_n", F.coalesce(joined["__collection_n"], zero)),
+                ("order_sum", timed_sum),
+                ("order_n", timed_n),
+            )
+        ],
     )
-
-    def mean(total: str, n: str, alias: str):
-        return F.when(F.sum(n) > 0, F.sum(total).cast("double") / F.sum(n)).alias(alias)
-
     return per_row.groupBy("customer_id").agg(
         F.sum("__rows").alias("count_orders"),
         F.min("ordered_at").alias("first_order_at"),
         F.max("ordered_at").alias("most_recent_order_at"),
-        mean("__collection_sum", "__collection_n", "average_delivery_time_from_collection"),
-        mean("__order_sum", "__order_n", "average_delivery_time_from_order"),
+        *[F.sum(f"__{name}").alias(name) for name in _DURATION_SUMS],
         *[
             F.sum(F.when(F.col("ordered_at") > lookback_cutoff(d, as_of), F.col("__rows")).otherwise(zero)).alias(
                 f"count_orders_last_{d}_days"
@@ -161,6 +190,23 @@ def customer_metrics_from_orders(
     )
 
 
+def metrics_from_sums(sums: DataFrame, days: Sequence[int] = TRAILING_DAYS) -> DataFrame:
+    """The order metrics of :func:`customer_metrics` from the sums of :func:`customer_sums`."""
+
+    def mean(name: str, alias: str):
+        return F.when(F.col(f"{name}_n") > 0, F.col(f"{name}_sum").cast("double") / F.col(f"{name}_n")).alias(alias)
+
+    return sums.select(
+        "customer_id",
+        "count_orders",
+        "first_order_at",
+        "most_recent_order_at",
+        mean("collection", "average_delivery_time_from_collection"),
+        mean("order", "average_delivery_time_from_order"),
+        *[f"count_orders_last_{d}_days" for d in days],
+    )
+
+
 def customers_mart(
     staged_customers: DataFrame,
     orders_mart_rows: DataFrame,

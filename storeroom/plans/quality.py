@@ -72,6 +72,42 @@ def data_checks(raw_orders: DataFrame, orders_mart_rows: DataFrame, customers_ma
     )
 
 
+def customers_mart_checks_from_metrics(
+    staged_customers: DataFrame, metrics: DataFrame, staged_surveys: DataFrame
+) -> DataFrame:
+    """The four customers mart rules, from order metrics per ``customer_id`` and without the mart.
+
+    A customer has as many mart rows as survey answers under its email, or one,
+    so a count of answers per email is all that the rules need of the surveys.
+    """
+    require_columns(staged_customers, ["customer_id", "email"], "customers mart checks customers")
+    require_columns(staged_surveys, ["customer_email"], "customers mart checks surveys")
+    durations = [rule.column_name for rule in CUSTOMERS_MART_RULES if rule.check_name == GREATER_THAN_ZERO]
+    metrics = metrics.select(metrics["customer_id"].alias("__metrics_customer_id"), *durations)
+    answers = staged_surveys.where(staged_surveys["customer_email"].isNotNull()).groupBy("customer_email").agg(
+        F.count(F.lit(1)).alias("__answers"))
+    answers = answers.select("customer_email", "__answers", F.lit(True).alias("__has_email"))
+    # Customers without an email match no answer; under their own ids they spread over all tasks.
+    customers = staged_customers.select(
+        "customer_id",
+        F.coalesce("email", F.col("customer_id").cast("string")).alias("__email"),
+        F.col("email").isNotNull().alias("__has_email"),
+    )
+    rows = customers.join(metrics, customers["customer_id"] == metrics["__metrics_customer_id"], "left").join(
+        answers, (F.col("__email") == answers["customer_email"]) & (customers["__has_email"] == answers["__has_email"]), "left")
+    n_rows = F.coalesce("__answers", F.lit(1))
+    per_id = rows.groupBy("customer_id").agg(
+        F.sum(n_rows).alias("__rows"), *[F.sum(F.when(F.col(c) <= 0, n_rows)).alias(f"__{c}") for c in durations])
+    has_id = F.col("customer_id").isNotNull()
+    counts = {UNIQUE: F.count_if(has_id & (F.col("__rows") > 1)), NOT_NULL: F.sum(F.when(~has_id, F.col("__rows")))}
+    labelled = [(rule, f"__rule_{i}") for i, rule in enumerate(CUSTOMERS_MART_RULES)]
+    summary = per_id.agg(*[
+        (F.sum(f"__{rule.column_name}") if rule.check_name == GREATER_THAN_ZERO else counts[rule.check_name]).alias(alias)
+        for rule, alias in labelled
+    ])
+    return summary_to_rule_rows(summary, labelled)
+
+
 def _mart_rows_per_order(staged_orders: DataFrame, staged_deliveries: DataFrame) -> DataFrame:
     """Per order id (null as one group): order rows, deliveries and the mart rows they make."""
     require_columns(staged_orders, ["order_id"], "orders mart checks orders")
@@ -105,9 +141,14 @@ def orders_mart_repeated_ids(staged_orders: DataFrame, staged_deliveries: DataFr
     )
 
 
-def orders_mart_checks_from_staged(staged_orders: DataFrame, staged_deliveries: DataFrame) -> DataFrame:
+def orders_mart_checks_from_staged(
+    staged_orders: DataFrame, staged_deliveries: DataFrame, with_source: bool = False
+) -> DataFrame:
     """The four orders mart rules, evaluated from the staged inputs without the mart.
 
+    ``with_source`` adds the two rules on the raw orders, whose ids staging copies
+    row for row, from the same grouping of orders by id.
+
     * ids held by several mart rows follow from per-id counts of order rows and
       successful deliveries;
     * mart rows with a null id are the order rows with a null id, since a null
@@ -124,12 +165,15 @@ def orders_mart_checks_from_staged(staged_orders: DataFrame, staged_deliveries:
     per_order = _mart_rows_per_order(staged_orders, staged_deliveries)
     # An id has several mart rows when it has several order rows or several
     # deliveries; testing the counts avoids multiplying two large ones.
-    repeated = per_order.agg(
-        F.count_if(
-            F.col("order_id").isNotNull() & ((F.col("__order_rows") > 1) | (F.col("__deliveries") > 1))
-        ).alias("__unique")
+    has_id, several = F.col("order_id").isNotNull(), F.col("__order_rows") > 1
+    ids = per_order.agg(
+        F.count_if(has_id & several).alias("__source_unique"),
+        F.count_if(has_id & (several | (F.col("__deliveries") > 1))).alias("__unique"),
+        F.sum(F.when(~has_id, F.col("__order_rows"))).alias("__not_null"),
     )
-    null_ids = staged_orders.agg(F.count_if(staged_orders["order_id"].isNull()).alias("__not_null"))
+    id_rules = [(unique_rule, "__unique"), (not_null_rule, "__not_null")]
+    if with_source:
+        id_rules += zip(SOURCE_RULES, ("__source_unique", "__not_null"), strict=True)
 
     orders = staged_orders.where(staged_orders["order_id"].isNotNull()).select("order_id", "ordered_at")
     done = delivered(staged_deliveries)
@@ -141,8 +185,7 @@ def orders_mart_checks_from_staged(staged_orders: DataFrame, staged_deliveries:
     )
     return combine_results(
         [
-            summary_to_rule_rows(repeated, [(unique_rule, "__unique")]),
-            summary_to_rule_rows(null_ids, [(not_null_rule, "__not_null")]),
+            summary_to_rule_rows(ids, id_rules),
             summary_to_rule_rows(durations, [(collection_rule, "__collection"), (order_rule, "__order")]),
         ]
     )

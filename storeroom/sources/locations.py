@@ -42,6 +42,13 @@ def _context(spark: SparkSession):
         return None
 
 
+def path_exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether ``pattern``, a path or a glob, names anything."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(path)
+    return found is not None and len(found) > 0
+
+
 def location_tag(location: str) -> str:
     """Short stable tag naming the inputs a stream job follows."""
     return hashlib.sha1(location.rstrip("/").encode("utf-8")).hexdigest()[:10]

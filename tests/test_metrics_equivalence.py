@@ -110,3 +110,21 @@ def test_orders_mart_rules_without_the_mart(spark, data_root, scale):
     by_parts = quality.orders_mart_checks_from_staged(orders, deliveries)
     assert by_parts.dtypes == by_rows.dtypes
     assert rows_of(by_parts) == rows_of(by_rows)
+
+
+@pytest.mark.parametrize("scale", ["fixture", "odd"])
+def test_customers_mart_rules_without_the_mart(spark, data_root, scale):
+    from support import REPORT_DATE
+
+    from storeroom.plans import quality
+
+    orders, deliveries = _orders_mart_inputs(spark, data_root, scale)
+    raw = frames(spark) if scale == "fixture" else {
+        name: spark.read.parquet(os.path.join(data_root, scale, f"{table}.parquet"))
+        for name, table in (("customers", "customers"), ("surveys", "customer_survey_responses"))}
+    customers, surveys = staging.stage_customers(raw["customers"]), staging.stage_surveys(raw["surveys"])
+    metrics = marts.customer_metrics_from_orders(orders, deliveries, as_of=REPORT_DATE)
+    by_rows = quality.customers_mart_checks(marts.customers_mart_from_metrics(customers, metrics, surveys))
+    by_parts = quality.customers_mart_checks_from_metrics(customers, metrics, surveys)
+    assert by_parts.dtypes == by_rows.dtypes
+    assert rows_of(by_parts) == rows_of(by_rows)

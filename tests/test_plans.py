@@ -51,6 +51,11 @@ def test_no_python_and_no_cartesian(spark, data_dir, name):
         assert banned not in plan, f"{name} plans {banned}"
 
 
+def test_data_checks_scan_orders_three_times(spark, data_dir):
+    plan = plan_of(jobs.data_checks(spark, data_dir), "simple")
+    assert plan.count("orders_us.parquet") <= 3
+
+
 def test_delivered_filter_reaches_the_scan(spark, data_dir):
     plan = plan_of(jobs.orders_mart(spark, data_dir))
     assert "EqualTo(status,delivered)" in plan
