@@ -24,7 +24,8 @@ DELIVERED_VALUE = "delivered"
 # Every status that no rule above accepts, null included.
 UNKNOWN_LABEL = "Unknown"
 
-STATUS_LABELS = ("Ordered", "Shipped", "Pending", "Canceled", "Delivered", UNKNOWN_LABEL)
+CANCELED_LABEL = "Canceled"
+STATUS_LABELS = ("Ordered", "Shipped", "Pending", CANCELED_LABEL, "Delivered", UNKNOWN_LABEL)
 
 
 def _as_column(column: Column | str) -> Column:
@@ -43,7 +44,7 @@ def normalized_order_status(status: Column | str) -> Column:
         F.when(ordered, F.lit("Ordered"))
         .when(lowered.isin(*SHIPPED_VALUES), F.lit("Shipped"))
         .when(lowered.isin(*PENDING_VALUES), F.lit("Pending"))
-        .when(status.isin(*CANCELED_VALUES), F.lit("Canceled"))
+        .when(status.isin(*CANCELED_VALUES), F.lit(CANCELED_LABEL))
         .when(status == F.lit(DELIVERED_VALUE), F.lit("Delivered"))
         .otherwise(F.lit(UNKNOWN_LABEL))
     )

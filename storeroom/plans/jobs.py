@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storeroom.functions.cutoffs import AsOf, as_of_date
 from storeroom.operators.checks import check_greater_than_zero, check_not_null, check_unique, combine_results
-from storeroom.plans import audits, build, history, marts, quality, sales, staging
+from storeroom.plans import audits, backlog, build, history, identities, marts, quality, sales, staging
 from storeroom.sources.catalog import SourceCatalog
 from storeroom.sources.locations import checkpoint_root, location_tag, warehouse_root
 from storeroom.streaming import appenders
 from storeroom.streaming import customers_mart as mart_streams
+from storeroom.streaming import late_orders
 from storeroom.streaming import source_checks as check_streams
 
 
@@ -182,6 +183,23 @@ def survey_last_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.survey_last_orders(st.sources.read("ecomm", "customers"), st.orders, st.deliveries, st.surveys)
 
 
+def open_orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders opened, closed and still waiting for delivery, hour by hour."""
+    st = _Staged(spark, data_dir)
+    return backlog.open_orders_by_hour(st.orders, st.deliveries)
+
+
+def match_survey_emails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers behind survey addresses, capitals, outer spaces and one typing error aside."""
+    src = _sources(spark, data_dir)
+    return identities.match_survey_emails(src.read("ecomm", "customers"), src.read("sheets", "customer_survey_responses"))
+
+
+def link_customer_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind each customer account, and how many accounts they have."""
+    return identities.link_customer_accounts(_sources(spark, data_dir).read("ecomm", "customers"))
+
+
 def monthly_sales(spark: SparkSession, data_dir: str, loads: int = 4) -> DataFrame:
     """Orders and sales per month and status; order rows not yet taken in are, in ``loads`` loads by loading time."""
     root = f"{warehouse_root(spark)}/reports/monthly_sales-{location_tag(data_dir)}"
@@ -345,3 +363,11 @@ def stream_customers_mart(spark: SparkSession, data_dir: str, as_of: AsOf = None
     mart_streams.stream_customers_mart(
         sources, target, day, max_files_per_trigger=STREAM_FILES_PER_BATCH).awaitTermination()
     return mart_streams.read_customers_mart(sources, target, day)
+
+
+def late_order_alerts(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Orders that were due by midnight of ``as_of`` and not delivered within seven days, from the rows so far."""
+    target, sources = _stream_target(spark, data_dir, "late_orders"), _sources(spark, data_dir)
+    late_orders.stream_late_orders(sources, target, max_files_per_trigger=STREAM_FILES_PER_BATCH).awaitTermination()
+    day = spark.range(1).select(as_of_date(as_of)).first()[0]
+    return late_orders.late_orders(sources, target, f"{day} 00:00:00")
