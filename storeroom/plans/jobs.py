@@ -18,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storeroom.functions.cutoffs import AsOf, as_of_date
 from storeroom.operators.checks import check_greater_than_zero, check_not_null, check_unique, combine_results
-from storeroom.plans import audits, backlog, build, history, identities, marts, quality, sales, staging
+from storeroom.plans import audits, backlog, build, delivery_times, history, identities, marts, quality, sales, staging
 from storeroom.sources.catalog import SourceCatalog
 from storeroom.sources.locations import checkpoint_root, location_tag, warehouse_root
+from storeroom.sources.tables import new_run_id, publish_table
 from storeroom.streaming import appenders
 from storeroom.streaming import customers_mart as mart_streams
 from storeroom.streaming import late_orders
@@ -183,6 +184,15 @@ def survey_last_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.survey_last_orders(st.sources.read("ecomm", "customers"), st.orders, st.deliveries, st.surveys)
 
 
+def delivery_time_percentiles(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Typical and worst delivery times per country over trailing days, from daily summaries written first."""
+    customers = _sources(spark, data_dir).read("ecomm", "customers")
+    summaries = publish_table(
+        delivery_times.daily_summaries(customers, orders_mart(spark, data_dir)), "daily_delivery_times",
+        f"{warehouse_root(spark)}/reports", new_run_id(), database=MODELS_DATABASE)
+    return delivery_times.delivery_time_percentiles(summaries, as_of=as_of)
+
+
 def open_orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders opened, closed and still waiting for delivery, hour by hour."""
     st = _Staged(spark, data_dir)
