@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storeroom.functions.cutoffs import AsOf, as_of_date
 from storeroom.operators.checks import check_greater_than_zero, check_not_null, check_unique, combine_results
-from storeroom.plans import audits, backlog, build, delivery_times, history, identities, marts, quality, sales, staging
+from storeroom.plans import assignments, audits, backlog, build, delivery_times, history, identities, marts, quality, sales, staging
 from storeroom.sources.catalog import SourceCatalog
 from storeroom.sources.locations import checkpoint_root, location_tag, warehouse_root
 from storeroom.sources.tables import new_run_id, publish_table
@@ -178,6 +178,13 @@ def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.reconcile_payments(src.read("ecomm", "orders"), src.read("stripe", "payments"))
 
 
+def assign_unreferenced_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that name no order, each with the unpaid order that its amount and time fit best."""
+    src = _sources(spark, data_dir)
+    payments, orders = src.read("stripe", "payments"), src.read("ecomm", "orders")
+    return assignments.assign_payments(assignments.free_payments(payments), assignments.unpaid_orders(orders, payments))
+
+
 def survey_last_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each survey answer with its customer's last earlier order and that order's delivery time."""
     st = _Staged(spark, data_dir)
