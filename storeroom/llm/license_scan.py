@@ -24,6 +24,8 @@ _PARTING = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 _BETWEEN_WORDS = f"[{_PARTING}&&[^ ]][{_PARTING}]*+| [{_PARTING}]++"
 # Put around matches; normalised text holds no such characters.
 _OPEN, _CLOSE = "\x01", "\x02"
+# Matches that are weighed against each other before the next block of them.
+FOLDED_AT_ONCE = 256
 _GATES = "array<struct<keyword:string, rules:array<struct<label:string, priority:int, pattern:string, base:boolean>>>>"
 
 
@@ -77,7 +79,16 @@ def _unsuppressed(found: Column) -> Column:
             F.when(free, F.array_append(state["kept"], match)).otherwise(state["kept"]).alias("kept"),
             F.transform(state["reach"], lambda r, i: F.when(i <= priority, F.greatest(r, last)).otherwise(r)).alias("reach"))
 
-    return F.aggregate(found, F.struct(empty.alias("kept"), none.alias("reach")), step, lambda state: state["kept"])
+    # Each step copies the matches kept so far, so they are kept by blocks: a text with very many notices stays cheap.
+    def block_step(state: Column, start: Column) -> Column:
+        block = F.aggregate(F.slice(found, start, FOLDED_AT_ONCE), F.struct(empty.alias("kept"), state["reach"].alias("reach")), step)
+        # As an argument the block's result can be used twice; written twice, it would be worked out twice.
+        return F.get(F.transform(F.array(block), lambda b: F.struct(
+            F.array_append(state["kept"], b["kept"]).alias("kept"), b["reach"].alias("reach"))), F.lit(0))
+
+    starts = F.filter(F.sequence(F.lit(1), F.greatest(F.size(found), F.lit(1)), F.lit(FOLDED_AT_ONCE)), lambda _: F.size(found) > 0)
+    blocks = F.struct(F.array(empty).alias("kept"), none.alias("reach"))
+    return F.aggregate(starts, blocks, block_step, lambda state: F.flatten(state["kept"]))
 
 
 def detect_licenses(docs: DataFrame, text_col: str = "text", rules: tuple[LicenseRule, ...] = LICENSE_RULES) -> DataFrame:
@@ -93,7 +104,8 @@ def detect_licenses(docs: DataFrame, text_col: str = "text", rules: tuple[Licens
     candidates = F.flatten(F.transform(fired, lambda gate: gate["rules"]))
     found = F.array_sort(F.flatten(F.transform(candidates, lambda rule: _matches(words, rule))))
     suspicious = reduce(or_, [F.contains(words, F.lit(sign)) for sign in SIGNS])
-    kept = F.transform(_unsuppressed(F.when(suspicious, found)), lambda m: F.struct(
+    unsuppressed = F.get(F.transform(F.array(F.when(suspicious, found)), _unsuppressed), F.lit(0))
+    kept = F.transform(unsuppressed, lambda m: F.struct(
         m["first"].alias("first"), (-m["minus_last"]).alias("last"), (-m["minus_priority"]).alias("priority"), m["label"].alias("label"),
         m["base"].alias("base")))
     kept = F.coalesce(kept, F.array())
