@@ -38,11 +38,11 @@ _BLOCK = "dim int, block long, ids binary, vectors binary, nodes binary, centre
 def integer_vectors(df: DataFrame, id_col: str, vector_col: str, scale: int = SCALE) -> DataFrame:
     """``id`` and ``vector``: every component as ``floor(scale * x)``.
 
-    Vectors that are null or hold a null or non-finite component are left out.
+    Vectors that are null, empty or hold a null or non-finite component are left out.
     """
     x = F.col(vector_col).cast("array<double>")
     finite = F.forall(x, lambda v: F.coalesce(F.abs(v) < float("inf"), F.lit(False)))
-    return (df.where(F.col(id_col).isNotNull() & x.isNotNull() & finite)
+    return (df.where(F.col(id_col).isNotNull() & (F.size(x) > 0) & finite)
             .select(F.col(id_col).cast("long").alias("id"), F.transform(x, lambda v: F.floor(v * scale)).alias("vector")))
 
 
