@@ -2,12 +2,13 @@
 
 Two words differ by one inserted, deleted or replaced letter exactly if their
 lengths differ by at most one and their common prefix and common suffix together
-reach the longer length less one. So at least one of the two covers half of the
-longer word, and it is enough to compare words that share such a half.
+reach the longer length less one. So the words agree in all but one quarter of the
+longer one, in the letters before it and after it, and it is enough to compare
+words that share such a frame.
 
-Words that share a half make a block: a padded matrix of letters, in which each
+Words that share a frame make a block: a padded matrix of letters, in which each
 word is compared with each other, one column of letters at a time. Blocks of
-about equal size are stacked and compared together. A half that very many words
+about equal size are stacked and compared together. A frame that very many words
 share makes several blocks, and each two of them are a tile of their own. The
 links of a tile leave it as one row per word, not one per pair.
 """
@@ -29,7 +30,8 @@ LEAST_LETTERS = 7
 LEAST_COUNT = 2
 # A variant's form is at least this many times as frequent.
 FORM_RATIO = 10
-# Words of one half that are compared at once; less where they are long, to keep a block within so many bytes.
+QUARTERS = 4
+# Words of one frame that are compared at once; less where they are long, to keep a block within so many bytes.
 BLOCK_WORDS = 1024
 BLOCK_BYTES = 1 << 22
 # Letters that a tile of many small blocks has, about.
@@ -81,13 +83,13 @@ def letters_shared(letters: np.ndarray) -> np.ndarray:
     return shared
 
 
-def near_pairs(words: list[bytes], width: np.ndarray, by_suffix: np.ndarray) -> np.ndarray:
-    """Which words of each block are one edit apart; ``width`` and ``by_suffix`` have a row per block.
+def near_pairs(words: list[bytes], width: np.ndarray, quarter: np.ndarray) -> np.ndarray:
+    """Which words of each block are one edit apart; ``width`` and ``quarter`` have a row per block.
 
     ``words`` has one byte a letter and lists the blocks' words in turn, empty where
     a block has fewer. A pair counts only where both words were dealt for the length of
-    the longer one and by a half that they share; by the second half only if the
-    first differs. So a pair is found once, however many blocks it meets in.
+    the longer one, and by the first quarter outside which they agree. So a pair is
+    found once, however many blocks it meets in.
     """
     longest = max(map(len, words))
 
@@ -97,11 +99,12 @@ def near_pairs(words: list[bytes], width: np.ndarray, by_suffix: np.ndarray) ->
 
     prefix, suffix = shared(words), shared([w[::-1] for w in words])
     length = np.array([len(w) for w in words]).reshape(width.shape)
-    dealt = 2 * width + by_suffix
+    dealt = QUARTERS * width + quarter
     near = (prefix.astype(np.int32) + suffix >= width[:, :, None] - 1) & (dealt[:, :, None] == dealt[:, None, :])
     near &= (length == width)[:, :, None] | (length == width)[:, None, :]
-    first_half = prefix >= (width // 2)[:, :, None]
-    near &= np.where(by_suffix[:, :, None], ~first_half & (suffix >= (width // 2)[:, :, None]), first_half)
+    start, end = quarter * width // QUARTERS, (quarter + 1) * width // QUARTERS
+    near &= (prefix >= start[:, :, None]) & (suffix >= (width - end)[:, :, None])
+    near &= (quarter == 0)[:, :, None] | (suffix < (width - start)[:, :, None])
     near &= (length > 0)[:, :, None] & (length > 0)[:, None, :] & ~np.eye(width.shape[1], dtype=bool)
     return near
 
@@ -109,16 +112,20 @@ def near_pairs(words: list[bytes], width: np.ndarray, by_suffix: np.ndarray) ->
 def _compare_tile(key: tuple, tile: pa.Table) -> pa.Table:
     """The near words of each word of a tile: how many, and the most frequent one."""
     across = key[1].as_py() != key[2].as_py()
-    # In each half the most frequent word comes first, ties in code-point order, so the first hit is the one to name.
-    names = ("half", "n", "word", "width", "by_suffix", "block")
+    # A word alone in its frame has nothing to be compared with.
+    frame = tile.column("frame").to_numpy()
+    _, member, together = np.unique(frame, return_inverse=True, return_counts=True)
+    tile = tile.filter(pa.array(together[member] > 1))
+    # In each frame the most frequent word comes first, ties in code-point order, so the first hit is the one to name.
+    names = ("frame", "n", "word", "width", "quarter", "block")
     rows = sorted(zip(*(tile.column(name).to_pylist() for name in names), strict=True), key=lambda r: (r[0], -r[1], r[2]))
-    halves, counts, words, widths, suffixes, blocks = zip(*rows, strict=True)
+    frames, counts, words, widths, quarters, blocks = zip(*rows, strict=True) if rows else ((),) * 6
     letters = [word.encode("latin-1") for word in words] + [b""]
-    counts, widths, suffixes, blocks = (np.array([*column, 0]) for column in (counts, widths, suffixes, blocks))
-    starts = np.flatnonzero(np.append(True, np.diff(np.array(halves)) != 0))
+    counts, widths, quarters, blocks = (np.array([*column, 0]) for column in (counts, widths, quarters, blocks))
+    starts = np.flatnonzero(np.append(True, np.diff(np.array(frames, dtype=np.int64)) != 0)) if rows else np.array([], int)
     sizes = np.diff(np.append(starts, len(rows)))
     found = []
-    for places in 1 << np.arange(1, int(sizes.max() - 1).bit_length() + 1):
+    for places in 1 << np.arange(1, int(sizes.max(initial=1) - 1).bit_length() + 1):
         chosen = np.flatnonzero((sizes <= places) & (sizes > places // 2))
         chosen = chosen[np.argsort(widths[starts[chosen]], kind="stable")]
         while len(chosen):
@@ -127,7 +134,7 @@ def _compare_tile(key: tuple, tile: pa.Table) -> pa.Table:
             now, chosen = np.split(chosen, [max(1, int(np.searchsorted(room, BLOCK_BYTES)))])
             member = starts[now][:, None] + np.arange(places)
             member = np.where(np.arange(places) < sizes[now][:, None], member, len(rows))
-            near = near_pairs([letters[i] for i in member.ravel()], widths[member], suffixes[member].astype(bool))
+            near = near_pairs([letters[i] for i in member.ravel()], widths[member], quarters[member])
             if across:
                 near &= blocks[member][:, :, None] != blocks[member][:, None, :]
             block, own = np.nonzero(near.any(axis=2))
@@ -144,23 +151,23 @@ def near_words(words: DataFrame) -> DataFrame:
     Ties go to the smallest word in code-point order. Words must be distinct and of
     letters up to U+00FF; those without near words are left out.
     """
-    ways = F.array(*[F.struct((F.char_length("word") + more).alias("width"), F.lit(by_suffix).alias("by_suffix"))
-                     for more in (0, 1) for by_suffix in (False, True)])
-    reach = F.floor(F.col("width") / 2).cast("int")
-    half = F.when(F.col("by_suffix"), F.right("word", reach)).otherwise(F.left("word", reach))
-    dealt = words.select("word", "n", F.inline(ways)).withColumn("half", F.xxhash64("width", "by_suffix", half))
+    ways = F.array(*[F.struct((F.char_length("word") + more).alias("width"), F.lit(quarter).alias("quarter"))
+                     for more in (0, 1) for quarter in range(QUARTERS)])
+    start, end = (F.floor((F.col("quarter") + after) * F.col("width") / QUARTERS).cast("int") for after in (0, 1))
+    frame = F.xxhash64("width", "quarter", F.left("word", start), F.right("word", F.col("width") - end))
+    dealt = words.select("word", "n", F.inline(ways)).withColumn("frame", frame)
     room = F.greatest(F.lit(2), F.least(F.lit(BLOCK_WORDS), F.floor(F.lit(BLOCK_BYTES) / F.max("width"))))
-    # As a table, so that Spark can split a half that very many words share.
-    crowded = checkpointed(dealt.groupBy("half").agg(F.ceil(F.count(F.lit(1)) / room).cast("int").alias("blocks")).where("blocks > 1"))
-    placed = dealt.join(crowded, "half", "left")
+    # As a table, so that Spark can split a frame that very many words share.
+    crowded = checkpointed(dealt.groupBy("frame").agg(F.ceil(F.count(F.lit(1)) / room).cast("int").alias("blocks")).where("blocks > 1"))
+    placed = dealt.join(crowded, "frame", "left")
     letters = words.agg(F.sum(F.char_length("word"))).first()[0] or 0
-    tile = F.pmod("half", F.lit(4 * letters // TILE_LETTERS + 1))
+    tile = F.pmod("frame", F.lit(2 * QUARTERS * letters // TILE_LETTERS + 1))
     alone = placed.where("blocks is null").select("*", tile.alias("tile"), *[F.lit(0).alias(c) for c in ("low", "high", "block")])
     block = F.pmod(F.xxhash64("word"), F.col("blocks")).cast("int")
     split = placed.where("blocks is not null").withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    split = split.withColumn("tile", F.col("half")).withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
-    columns = ["tile", "low", "high", "half", "n", "word", "width", "by_suffix", "block"]
-    # The blocks of a crowded half count from one, apart from the tiles of all others.
+    split = split.withColumn("tile", F.col("frame")).withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
+    columns = ["tile", "low", "high", "frame", "n", "word", "width", "quarter", "block"]
+    # The blocks of a crowded frame count from one, apart from the tiles of all others.
     split = split.withColumn("low", F.col("low") + 1).withColumn("high", F.col("high") + 1)
     tiles = alone.select(columns).union(split.select(columns))
     found = tiles.groupBy("tile", "low", "high").applyInArrow(_compare_tile, "word string, n_near long, form string, form_n long")
