@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storeroom.functions.cutoffs import AsOf, as_of_date
 from storeroom.operators.checks import check_greater_than_zero, check_not_null, check_unique, combine_results
-from storeroom.plans import assignments, audits, backlog, build, delivery_times, history, identities, marts, quality, sales, staging
+from storeroom.plans import assignments, audits, backlog, build, delivery_times, history, identities, marts, quality
+from storeroom.plans import repeat_orders, sales, staging
 from storeroom.sources.catalog import SourceCatalog
 from storeroom.sources.locations import checkpoint_root, location_tag, warehouse_root
 from storeroom.sources.tables import new_run_id, publish_table
@@ -172,6 +173,12 @@ def customer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.customer_retention(src.read("ecomm", "customers"), src.read("ecomm", "orders"))
 
 
+def predict_repeat_orders(spark: SparkSession, data_dir: str, as_of: AsOf = None) -> DataFrame:
+    """Each customer's chance of ordering again within 90 days, estimated 90 days before ``as_of``, and whether they did."""
+    src = _sources(spark, data_dir)
+    return repeat_orders.predict_repeat_orders(src.read("ecomm", "customers"), src.read("ecomm", "orders"), as_of)
+
+
 def reconcile_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's total against its successful payments, to find unpaid and overpaid orders."""
     src = _sources(spark, data_dir)
