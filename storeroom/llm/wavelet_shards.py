@@ -17,8 +17,10 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from storeroom.llm.batches import kept_in_worker, map_batches
 
@@ -34,8 +37,10 @@ ID_BITS = 16
 BLOCK_BITS = 512
 # A shard is closed once it holds this many tokens; a longer document has one of its own.
 SHARD_TOKENS = 1 << 21
-# Encoded words kept per Python worker; the memory is emptied when it is full.
+# Encoded pieces of text kept per Python worker; the memory is emptied when it is full.
 REMEMBERED_WORDS = 1_000_000
+# Texts encoded in one go.
+ENCODED_TOGETHER = 4096
 
 SHARD_SCHEMA = ("first_doc long, part int, doc_ids array<long>, lengths array<long>, n_tokens long, "
                 "planes array<binary>, zeros array<long>, ranks array<binary>")
@@ -45,19 +50,41 @@ _ARROW_SCHEMA = pa.schema([
 
 # White space by Unicode's White_Space property, as the vocabulary's word splitting has it.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LETTERS = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 # Latin letters and digits end a token where one of these marks follows. Apostrophes are not among them: they begin contractions.
-_LATIN = r"0-9A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 _MARKS = r"!-&(-/:-@\[-`{-~"
-_WORDS = re.compile(rf"\n(?![{_SPACE}])|[{_SPACE}]*(?:[{_LATIN}]++(?=[{_MARKS}])|[^{_SPACE}]+)|[{_SPACE}]+")
-_PLAIN_WORD = re.compile(f" ?[^{_SPACE}<]+")
+_WORDS = re.compile(rf"\n(?![{_SPACE}])|[{_SPACE}]*(?:[0-9{_LETTERS}]++(?=[{_MARKS}])|[^{_SPACE}]+)|[{_SPACE}]+")
+_ONE_WORD = re.compile(f" ?[{_LETTERS}]+")
+# The last byte but one of every white space character beyond ASCII.
+_WIDE_SPACE = np.isin(np.arange(256), (0x80, 0x81, 0x9A, 0xC2))
+
+
+def pieces_of(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Where the pieces of UTF-8 ``data`` begin that are encoded apart, and the end of the last.
+
+    A piece begins with each text, of which ``ends`` holds the places, and at each space that follows another character.
+    """
+    begins = np.zeros(len(data) + 1, dtype=bool)
+    before = data[:-1]
+    np.logical_and(data[1:] == 0x20, before > 0x20, out=begins[1:-1])
+    wide = np.flatnonzero(begins[2:-1] & (before[1:] >= 0x80)) + 2
+    begins[wide[_WIDE_SPACE[data[wide - 2]]]] = False
+    begins[ends] = True
+    return np.flatnonzero(begins)
+
+
+def _names_of_bytes() -> dict[int, str]:
+    """How a byte-level vocabulary writes the space and each Latin letter."""
+    naming = ByteLevel(add_prefix_space=False, use_regex=False)
+    return {ord(c): naming.pre_tokenize_str(c)[0][0] for c in map(chr, range(0x20, 0x250)) if c == " " or _ONE_WORD.fullmatch(c)}
 
 
 class WordEncoder:
-    """Encodes texts word by word, and each distinct word once.
+    """Encodes texts piece by piece, and each distinct piece once.
 
     Byte-level BPE never merges across the start of white space that follows
     other characters, nor from letters to punctuation, so the ids of a text are
-    those of its words in a row.
+    those of its pieces in a row, and those of a piece are those of its words.
     """
 
     def __init__(self, vocabulary: str) -> None:
@@ -65,32 +92,50 @@ class WordEncoder:
         self._tokenizer = Tokenizer.from_str(vocabulary)
         if self._tokenizer.get_vocab_size() > 1 << ID_BITS:
             raise ValueError(f"token ids must fit {ID_BITS} bits")
-        self._line_break, = self._encode("\n")
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """The ids of each text, with the end id."""
-        split = [_WORDS.findall(text) for text in texts]
-        if len(self._known) > REMEMBERED_WORDS:
-            self._known = {}
-        self._learn({word for words in split for word in words} - self._known.keys())
-        end = END_ID.to_bytes(2, "little")
-        return [np.frombuffer(b"".join(map(self._known.__getitem__, words)) + end, dtype="<u2") for words in split]
+        self._names = _names_of_bytes()
+        self._words: dict[str, bytes] = {}
+        self._pieces: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text, with the end id; null counts as empty."""
+        texts = texts.cast(pa.large_binary()).fill_null(b"")
+        ends = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset: texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[ends[0]: ends[-1]]
+        starts = pieces_of(data, ends - ends[0]) + ends[0]
+        pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), texts.buffers()[2]])
+        distinct = pieces.dictionary_encode()
+        packed = self._ids_of(distinct.dictionary.to_pylist())
+        # Copy the ids of each piece to its place in the row of all pieces.
+        sizes = np.array([len(p) // 2 for p in packed], dtype=np.int64)
+        chosen = distinct.indices.to_numpy()
+        lengths = sizes[chosen]
+        stops = np.concatenate(([0], np.cumsum(lengths)))
+        places = np.repeat((np.cumsum(sizes) - sizes)[chosen] - stops[:-1], lengths)
+        places += np.arange(len(places))
+        ids = np.frombuffer(b"".join(packed), dtype="<u2").take(places)
+        cuts = stops[np.searchsorted(starts, ends)]
+        return [np.append(ids[a:b], np.uint16(END_ID)) for a, b in pairwise(cuts.tolist())]
+
+    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
+        """The packed ids of each piece."""
+        if len(self._pieces) > REMEMBERED_WORDS:
+            self._pieces, self._words = {}, {}
+        new = [piece for piece in pieces if piece not in self._pieces]
+        split = [_WORDS.findall(piece.decode()) for piece in new]
+        self._learn({word for words in split for word in words} - self._words.keys())
+        known = self._words
+        self._pieces.update((piece, known[words[0]] if len(words) == 1 else b"".join([known[w] for w in words]))
+                            for piece, words in zip(new, split, strict=True))
+        return [self._pieces[piece] for piece in pieces]
 
     def _learn(self, words: set[str]) -> None:
-        """Encode new words; those that a line break keeps apart go through the tokenizer as one text."""
-        plain = [word for word in words if _PLAIN_WORD.fullmatch(word)]
-        ids = np.array(self._encode("\n".join(plain)), dtype="<u2")
-        breaks = np.flatnonzero(ids == self._line_break).tolist()
-        packed = ids.tobytes()
-        if plain:
-            self._known.update((word, packed[2 * a: 2 * b]) for word, a, b in
-                               zip(plain, [0, *(b + 1 for b in breaks)], [*breaks, len(ids)], strict=True))
-        for word in words.difference(plain):
-            self._known[word] = np.array(self._encode(word), dtype="<u2").tobytes()
-
-    def _encode(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        """Encode new words; those of letters alone are not split further, so they go straight to the merges."""
+        letters = [word for word in words if _ONE_WORD.fullmatch(word)]
+        merge = self._tokenizer.model.tokenize
+        for word, named in zip(letters, "\n".join(letters).translate(self._names).split("\n"), strict=False):
+            self._words[word] = array("H", [token.id for token in merge(named)]).tobytes()
+        for word in words.difference(letters):
+            self._words[word] = array("H", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
 
 class WaveletMatrix:
@@ -103,13 +148,15 @@ class WaveletMatrix:
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
         planes, zeros, ranks = [], [], []
         for level in range(ID_BITS - 1, -1, -1):
-            bits = (ids >> level & 1).astype(bool)
+            bits = ids & np.uint16(1 << level) != 0
             packed = np.packbits(bits, bitorder="little")
-            blocks = np.add.reduceat(bits, np.arange(0, len(bits), BLOCK_BITS), dtype=np.int64) if len(bits) else bits
+            blocks = np.zeros((-(-len(ids) // BLOCK_BITS), BLOCK_BITS // 8), dtype=np.uint8)
+            blocks.reshape(-1)[: len(packed)] = np.bitwise_count(packed)
+            counts = np.concatenate(([0], np.cumsum(blocks.sum(axis=1, dtype=np.int64))))
             planes.append(packed.tobytes())
-            ranks.append(np.concatenate(([0], np.cumsum(blocks))).astype("<u4").tobytes())
-            zeros.append(int(len(bits) - bits.sum()))
-            ids = np.concatenate([ids[~bits], ids[bits]])
+            ranks.append(counts.astype("<u4").tobytes())
+            zeros.append(len(ids) - int(counts[-1]))
+            ids = np.concatenate([ids.compress(~bits), ids.compress(bits)])
         return cls(len(ids), planes, zeros, ranks)
 
     @cached_property
@@ -176,8 +223,8 @@ class WaveletMatrix:
         for plane in range(ID_BITS - 1, -1, -1):
             bits = np.unpackbits(np.frombuffer(self.planes[plane], dtype=np.uint8), count=self.n, bitorder="little").astype(bool)
             above = np.empty_like(ids)
-            above[~bits] = ids[: self.zeros[plane]]
-            above[bits] = ids[self.zeros[plane]:] | np.uint16(1 << (ID_BITS - 1 - plane))
+            above[np.flatnonzero(~bits)] = ids[: self.zeros[plane]]
+            above[np.flatnonzero(bits)] = ids[self.zeros[plane]:] | np.uint16(1 << (ID_BITS - 1 - plane))
             ids = above
         return ids
 
@@ -199,10 +246,9 @@ def write_shards(docs: DataFrame, path: str, tokenizer_file: str) -> None:
         encoder = kept_in_worker(("tokens", vocabulary), lambda: WordEncoder(vocabulary))
         doc_ids, encoded, size, part = [], [], 0, 0
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for start in range(0, len(texts), 256):
-                ids = batch.column(0)[start: start + 256].to_pylist()
-                for doc_id, tokens in zip(ids, encoder.encode([t or "" for t in texts[start: start + 256]]), strict=True):
+            for start in range(0, batch.num_rows, ENCODED_TOGETHER):
+                some = batch.slice(start, ENCODED_TOGETHER)
+                for doc_id, tokens in zip(some.column(0).to_pylist(), encoder.encode(some.column(1)), strict=True):
                     doc_ids.append(doc_id)
                     encoded.append(tokens)
                     size += len(tokens)
