@@ -93,8 +93,7 @@ class WordEncoder:
         if self._tokenizer.get_vocab_size() > 1 << ID_BITS:
             raise ValueError(f"token ids must fit {ID_BITS} bits")
         self._names = _names_of_bytes()
-        self._words: dict[str, bytes] = {}
-        self._pieces: dict[bytes, bytes] = {}
+        self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text, with the end id; null counts as empty."""
@@ -102,9 +101,9 @@ class WordEncoder:
         ends = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset: texts.offset + len(texts) + 1]
         data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)[ends[0]: ends[-1]]
         starts = pieces_of(data, ends - ends[0]) + ends[0]
-        pieces = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), texts.buffers()[2]])
+        pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), texts.buffers()[2])
         distinct = pieces.dictionary_encode()
-        packed = self._ids_of(distinct.dictionary.to_pylist())
+        packed = self._ids_of(distinct.dictionary.to_numpy(zero_copy_only=False).tolist())
         # Copy the ids of each piece to its place in the row of all pieces.
         sizes = np.array([len(p) // 2 for p in packed], dtype=np.int64)
         chosen = distinct.indices.to_numpy()
@@ -116,26 +115,28 @@ class WordEncoder:
         cuts = stops[np.searchsorted(starts, ends)]
         return [np.append(ids[a:b], np.uint16(END_ID)) for a, b in pairwise(cuts.tolist())]
 
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
+    def _ids_of(self, pieces: list[str]) -> list[bytes]:
         """The packed ids of each piece."""
-        if len(self._pieces) > REMEMBERED_WORDS:
-            self._pieces, self._words = {}, {}
-        new = [piece for piece in pieces if piece not in self._pieces]
-        split = [_WORDS.findall(piece.decode()) for piece in new]
-        self._learn({word for words in split for word in words} - self._words.keys())
-        known = self._words
-        self._pieces.update((piece, known[words[0]] if len(words) == 1 else b"".join([known[w] for w in words]))
-                            for piece, words in zip(new, split, strict=True))
-        return [self._pieces[piece] for piece in pieces]
-
-    def _learn(self, words: set[str]) -> None:
+        if len(self._known) > REMEMBERED_WORDS:
+            self._known = {}
+        known = self._known
+        packed = list(map(known.get, pieces))
+        new = [piece for piece, ids in zip(pieces, packed, strict=True) if ids is None]
+        letters = set(filter(_ONE_WORD.fullmatch, new))
+        split = [(piece, _WORDS.findall(piece)) for piece in new if piece not in letters]
+        words = {word for _, words in split for word in words} - known.keys() - letters
+        part = set(filter(_ONE_WORD.fullmatch, words))
+        self._learn([*letters, *part], words - part)
+        known.update([(piece, b"".join([known[word] for word in words])) for piece, words in split])
+        return [known[piece] if ids is None else ids for piece, ids in zip(pieces, packed, strict=True)]
+
+    def _learn(self, letters: list[str], others: set[str]) -> None:
         """Encode new words; those of letters alone are not split further, so they go straight to the merges."""
-        letters = [word for word in words if _ONE_WORD.fullmatch(word)]
         merge = self._tokenizer.model.tokenize
         for word, named in zip(letters, "\n".join(letters).translate(self._names).split("\n"), strict=False):
-            self._words[word] = array("H", [token.id for token in merge(named)]).tobytes()
-        for word in words.difference(letters):
-            self._words[word] = array("H", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+            self._known[word] = array("H", [token.id for token in merge(named)]).tobytes()
+        for word in others:
+            self._known[word] = array("H", self._tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
 
 
 class WaveletMatrix:

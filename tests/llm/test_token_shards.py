@@ -1,13 +1,16 @@
 import os
+import random
 import zlib
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from storeroom.llm import wavelet_shards
 from storeroom.llm.batches import new_folder
-from storeroom.llm.wavelet_shards import SHARD_SCHEMA, WaveletMatrix, read_documents, write_shards
+from storeroom.llm.wavelet_shards import SHARD_SCHEMA, WaveletMatrix, WordEncoder, read_documents, write_shards
 
 
 @pytest.fixture(scope="module")
@@ -53,6 +56,17 @@ def test_round_trip_of_odd_texts(spark, documents, vocabulary, prose, monkeypatc
     assert len(shards) > 1 and sum(s.n_tokens for s in shards) == start
 
 
+def test_random_texts_have_the_ids_of_the_tokenizer(vocabulary):
+    draw = random.Random(5)
+    parts = ["a", "B", "\u00e9", "\u00e0", "9", ".", "'", "'s", "'ll", " ", "  ", " ", " the", " and", "\n", "\r\n", "\t", "\u00a0", "\u3000", "\u2003",
+             "\u0085", "\x1c", "\x00", "\u6f22", "\u00df", "<|endoftext|>", "<", "-", "\U0001f600", "\u0301", "\u01c6", "\u00aa", "\u0663", "\u200b"]
+    texts = ["".join(draw.choice(parts) for _ in range(draw.randrange(14))) for _ in range(20_000)]
+    tokenizer = Tokenizer.from_file(vocabulary)
+    found = WordEncoder(Path(vocabulary).read_text(encoding="utf-8")).encode(pa.array([None, *texts]).slice(1))
+    for text, ids in zip(texts, found, strict=True):
+        assert ids.tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 2], repr(text)
+
+
 def test_no_documents(spark, documents, vocabulary):
     folder = new_folder(spark)
     write_shards(documents([]), folder, vocabulary)
