@@ -114,7 +114,8 @@ def fingerprint_links(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     placed = checkpointed(marks.join(chains, "node", "left")
                           .select("node", "fingerprint", F.coalesce("component", "node").alias("chain")))
     keyed = placed.select("chain", "fingerprint", F.explode(_cells(F.col("fingerprint"), max_bits)).alias("cell"))
-    left, right = keyed.alias("l"), keyed.alias("r")
+    # Spark takes the exploded rows for as few as the fingerprints, and would send all of them through the driver.
+    left, right = keyed.alias("l"), keyed.alias("r").hint("merge")
     met = left.join(right, (F.col("l.cell") == F.col("r.cell")) & (F.col("l.chain") < F.col("r.chain"))
                     & (_differing_bits(F.col("l.fingerprint"), F.col("r.fingerprint")) <= max_bits))
     across = met.select(F.col("l.chain").alias("a"), F.col("r.chain").alias("b")).distinct()

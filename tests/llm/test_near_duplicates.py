@@ -3,7 +3,7 @@ import random
 import xxhash
 
 from storeroom.llm.components import connected_components
-from storeroom.llm.simhash import first_of_each_group, near_duplicate_groups, simhash
+from storeroom.llm.simhash import fingerprint_links, first_of_each_group, near_duplicate_groups, simhash
 
 
 def by_hand(text):
@@ -57,6 +57,13 @@ def test_groups_equal_brute_force(documents, prose):
     assert kept.columns == documents(rows).columns
 
 
+def test_cells_are_not_broadcast(spark):
+    # A table of 20,000 fingerprints is small; its 35 cells per fingerprint are not.
+    marks = spark.range(20_000).selectExpr("id as node", "xxhash64(id) as fingerprint")
+    plan = fingerprint_links(marks)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_no_documents(documents):
     assert near_duplicate_groups(documents([])).count() == 0
 
