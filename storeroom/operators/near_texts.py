@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -46,13 +46,49 @@ def near_texts(left: DataFrame, right: DataFrame, text: str, same: Sequence[str]
     """
     columns = [text, *same]
 
-    def listed(side: DataFrame) -> DataFrame:
-        known = side.select(columns).na.drop()
-        return known.select(*columns, F.explode(_short_forms(F.col(text), [F.col(c) for c in same])).alias("form"))
+    def known(side: DataFrame, row: str) -> DataFrame:
+        return side.select(columns).na.drop().withColumn(row, F.xxhash64(*columns))
 
-    a, b = listed(left).alias("a"), listed(right).alias("b")
-    equal = F.col("a.form") == F.col("b.form")
+    def listed(side: DataFrame, row: str) -> DataFrame:
+        # Only two numbers per form are shuffled; the few rows that meet get their texts back afterwards.
+        return known(side, row).select(row, F.explode(_short_forms(F.col(text), [F.col(c) for c in same])).alias("form"))
+
+    # Spark takes the forms for as few as the texts, and would send all of them through the driver.
+    met = listed(left, "one").join(listed(right, "other").hint("merge"), "form").where("one <> other").select("one", "other").distinct()
+    a, b = known(left, "one").alias("a"), known(right, "other").alias("b")
+    pairs = met.join(a, "one").join(b, "other")
+    equal = one_typing_error(F.col(f"a.{text}"), F.col(f"b.{text}"))
     for column in same:
         equal &= F.col(f"a.{column}") == F.col(f"b.{column}")
-    met = a.join(b, equal & one_typing_error(F.col(f"a.{text}"), F.col(f"b.{text}")))
-    return met.select(*[f"a.{c}" for c in columns], F.col(f"b.{text}").alias("near_text")).distinct()
+    return pairs.where(equal).select(*[f"a.{c}" for c in columns], F.col(f"b.{text}").alias("near_text")).distinct()
+
+
+def near_text_links(rows: DataFrame, text: str, same: Sequence[str], node: str) -> DataFrame:
+    """Links that join the nodes of all rows one typing error apart in ``text`` and equal in the columns ``same``.
+
+    ``rows`` has each ``text`` with its ``same`` once; nulls match nothing. Returns
+    ``one`` and ``other``. Texts that lack the same character place and are else
+    equal are all near each other, so each is only linked to the least node among
+    them: links grow with the texts, not with their pairs.
+    """
+    value = F.col(text)
+
+    def form(shorter: Column, place: Column, letter: Column) -> Column:
+        # Two hashes, since one alone may be equal by chance among very many forms.
+        keyed = [shorter, *map(F.col, same)]
+        return F.struct(F.xxhash64(*keyed).alias("form"), F.hash(*keyed).alias("check"), place.alias("place"), letter.alias("letter"))
+
+    def without(place: Column) -> Column:
+        shorter = F.concat(F.substring(value, F.lit(1), place - 1), F.substring(value, place + 1, F.char_length(value)))
+        return form(F.when(place == 0, value).otherwise(shorter), place, F.ascii(F.substring(value, place, F.lit(1))))
+
+    forms = rows.na.drop(subset=[text, *same]).select(
+        F.col(node).alias("one"), F.inline(F.transform(F.sequence(F.lit(0), F.char_length(value)), without)))
+    shared = Window.partitionBy("form", "check")
+    before = F.lag(F.struct("place", "one")).over(Window.partitionBy("form", "check", "letter").orderBy("place"))
+    near = (forms.withColumn("whole", F.max(F.when(F.col("place") == 0, F.col("one"))).over(shared))
+            .withColumn("replaced", F.min("one").over(Window.partitionBy("form", "check", "place")))
+            .withColumn("before", before)
+            # The same character one place further on: two neighbours swapped.
+            .withColumn("swapped", F.when((F.col("place") > 1) & (F.col("before.place") == F.col("place") - 1), F.col("before.one"))))
+    return near.select("one", F.explode(F.array("whole", "replaced", "swapped")).alias("other")).where("one <> other").distinct()

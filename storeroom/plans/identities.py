@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeroom.operators.groups import linked_groups
-from storeroom.operators.near_texts import near_texts
+from storeroom.operators.near_texts import near_text_links, near_texts
 
 
 def comparable(text: str) -> Column:
@@ -45,9 +45,7 @@ def link_customer_accounts(raw_customers: DataFrame) -> DataFrame:
     # Accounts with one email are one person already, so the least of them stands for all.
     holders = accounts.where("email is not null").groupBy("email").agg(F.min("customer_id").alias("holder"))
     named = accounts.select("email", "first_name", "last_name").distinct()
-    near = near_texts(named, named, "email", ["first_name", "last_name"]).where("email < near_text").select("email", "near_text").distinct()
-    links = near.join(holders, "email").select("near_text", F.col("holder").alias("one")).join(
-        holders.withColumnRenamed("email", "near_text"), "near_text").select("one", F.col("holder").alias("other"))
+    links = near_text_links(named.join(holders, "email"), "email", ["first_name", "last_name"], "holder")
     groups = linked_groups(links)
     people = holders.join(groups, holders["holder"] == groups["node"], "left").select("email", F.coalesce("group", "holder").alias("person"))
     held = accounts.where("email is not null").join(people, "email").select("customer_id", F.col("person").alias("person_id"))

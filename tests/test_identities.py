@@ -3,7 +3,7 @@
 import random
 
 from storeroom.operators.groups import linked_groups
-from storeroom.operators.near_texts import near_texts
+from storeroom.operators.near_texts import near_text_links, near_texts
 from storeroom.plans.identities import link_customer_accounts, match_survey_emails
 
 
@@ -29,6 +29,25 @@ def test_near_texts_equal_all_pairs(spark):
     assert sorted(found) == sorted(p for p in pairs if kinds[p[0]] is not None and kinds[p[0]] == kinds[p[1]])
 
 
+def test_near_text_links_join_what_all_pairs_join(spark):
+    draw = random.Random(6)
+    texts = sorted({"".join(draw.choice("abcdé@😀") for _ in range(draw.randint(0, 6))) for _ in range(300)} | {"swap", "sawp", "xxyyzz", "xyxyzz"})
+    rows = [(i, t, i % 3 if i % 10 else None) for i, t in enumerate(texts)] + [(900 + i, f"user{chr(0x4e00 + i)}@x.example", 1) for i in range(60)]
+    links = {(r.one, r.other) for r in near_text_links(spark.createDataFrame(rows, "id long, text string, kind int"), "text", ["kind"], "id").collect()}
+    near = [(a, b) for a, s, k in rows for b, t, other in rows if a < b and k is not None and k == other and one_error(s, t)]
+
+    def groups(pairs):
+        least = {i: i for i, _, _ in rows}
+        for _ in rows:
+            for a, b in pairs:
+                least[a] = least[b] = min(least[a], least[b])
+        return least
+
+    assert groups(links) == groups(near) and len(set(groups(near).values())) > 20
+    # The 60 made-up addresses are 1,770 pairs, but need few links.
+    assert sum(one >= 900 for one, _ in links) == 59
+
+
 def test_groups_follow_long_chains(spark):
     chain = [(i, i + 1) for i in range(100, 160)] + [(7, 300), (300, 5), (None, 5), (9, 9)]
     groups = {r.node: r.group for r in linked_groups(spark.createDataFrame(chain, "a long, b long")).collect()}
