@@ -3,31 +3,35 @@
 A Bradley-Terry model gives each document a strength, a weighted sum of its
 text features, and says that a document is preferred with the probability
 ``sigmoid(difference of strengths)``. Every labelled good document is preferred
-to every labelled bad one; the weights minimise the logistic loss over seeded
-pairs of them. The quantile of strengths that leaves out the labelled share of
-bad documents is the line between accepted and rejected, and scores are scaled
-so that this line is at ``ACCEPTED``.
+to every labelled bad one; the weights minimise the logistic loss over all these
+pairs. The quantile of strengths that leaves out the labelled share of bad
+documents is the line between accepted and rejected, and scores are scaled so
+that this line is at ``ACCEPTED``.
+
+The pairs are never listed. Documents of one label and nearly equal strength form
+a cell, and the loss of all pairs of two cells follows from the sums of each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from storeroom.llm.batches import ASCII_LOWER, map_batches, utf8_values
+from storeroom.llm.batches import ASCII_LOWER, checkpointed, map_batches, utf8_values
 
 # Score from which a document is accepted.
 ACCEPTED = 0.7
-# At most this many labelled documents of each label are used to fit the weights.
-SAMPLE_PER_LABEL = 8_000
-PAIRS = 60_000
 PENALTY = 1e-4
-SEED = 7
+# Width of a cell of strengths, and the number of cells on either side of 0; the outer ones are open.
+CELL = 0.125
+CELLS = 500
 
 FEATURES = ("log_bytes", "upper", "digits", "pipes", "marks", "stops", "breaks", "non_ascii", "words_per_byte",
             "distinct_words", "repeated_lines", "byte_entropy", "common_word", "short_text", "next_word_repeats")
@@ -87,58 +91,138 @@ def _expanded(features: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.n
     return np.hstack([z, z * z / 4])
 
 
+def _cell_sums(rows: np.ndarray, good: np.ndarray, weights: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Count, sums and sums of products of the rows of each cell, as one matrix; odd cells are of good documents."""
+    cells = 2 * np.clip(np.floor(rows @ weights / CELL), -CELLS, CELLS).astype(np.int64) + good
+    order = cells.argsort(kind="stable")
+    found, starts = np.unique(cells[order], return_index=True)
+    for cell, part in zip(found.tolist(), np.split(np.insert(rows, 0, 1, axis=1)[order], starts[1:]), strict=True):
+        yield cell, part.T @ part
+
+
+def _newton_step(sums: dict[int, np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """Newton's step for the mean loss of all pairs of a good and a bad document."""
+    g, b = (np.array([sums[cell] for cell in sorted(sums) if cell % 2 == label]) for label in (1, 0))
+    n_g, n_b, sum_g, sum_b = g[:, 0, 0], b[:, 0, 0], g[:, 0, 1:], b[:, 0, 1:]
+    lead = (sum_g @ weights / n_g)[:, None] - sum_b @ weights / n_b
+    lost = 1 / (1 + np.exp(np.clip(lead, -500, 500)))
+    bend = lost * (1 - lost)
+    pairs = n_g.sum() * n_b.sum()
+    slope = PENALTY * weights - (lost @ n_b @ sum_g - n_g @ lost @ sum_b) / pairs
+    crossed = sum_g.T @ bend @ sum_b
+    curve = np.tensordot(bend @ n_b, g[:, 1:, 1:], 1) + np.tensordot(n_g @ bend, b[:, 1:, 1:], 1) - crossed - crossed.T
+    return np.linalg.solve(curve / pairs + PENALTY * np.eye(len(weights)), slope)
+
+
+def _fitted_weights(width: int, sums_at: Callable[[np.ndarray], dict[int, np.ndarray]]) -> np.ndarray:
+    weights = np.zeros(width)
+    for _ in range(30):
+        step = _newton_step(sums_at(weights), weights)
+        weights -= step
+        if np.abs(step).max() < 0.01:
+            break
+    return _settled(weights)
+
+
+def _settled(values: np.ndarray) -> np.ndarray:
+    """Values without the last digits, which depend on the order in which Spark adds."""
+    return np.array([float(f"{v:.8g}") for v in values])
+
+
+def _accept_all(width: int) -> QualityModel:
+    return QualityModel(np.zeros(width), np.ones(width), np.zeros(2 * width), 50.0)
+
+
+def _offset(line: float) -> float:
+    """What puts a strength of ``line`` at ``ACCEPTED``."""
+    return float(np.log(ACCEPTED / (1 - ACCEPTED)) - np.floor(line * 1e6) / 1e6)
+
+
 def fit_preferences(good: np.ndarray, bad: np.ndarray, bad_share: float) -> QualityModel:
-    """Fit the ranking from feature rows of good and bad documents.
+    """Fit the ranking from feature rows of good and bad documents that are at hand.
 
     ``bad_share`` is the share of bad documents among all labelled ones. With
     one of the labels missing nothing can be ranked, and all are accepted.
     """
-    width = good.shape[1] if good.size else len(FEATURES)
     if not len(good) or not len(bad):
-        return QualityModel(np.zeros(width), np.ones(width), np.zeros(2 * width), 50.0)
+        return _accept_all(good.shape[1] if good.size else len(FEATURES))
     both = np.vstack([good, bad])
     mean, scale = both.mean(axis=0), np.maximum(both.std(axis=0), 1e-6)
-    g, b = _expanded(good, mean, scale), _expanded(bad, mean, scale)
-    random = np.random.default_rng(SEED)
-    difference = g[random.integers(len(g), size=PAIRS)] - b[random.integers(len(b), size=PAIRS)]
-    weights = np.zeros(difference.shape[1])
-    for _ in range(30):  # Newton's method
-        lost = 1 / (1 + np.exp(np.clip(difference @ weights, -500, 500)))
-        slope = PENALTY * weights - difference.T @ lost / PAIRS
-        curve = (difference * (lost * (1 - lost))[:, None]).T @ difference / PAIRS
-        step = np.linalg.solve(curve + PENALTY * np.eye(len(weights)), slope)
-        weights -= step
-        if np.abs(step).max() < 1e-6:
-            break
-    strengths = np.concatenate([g @ weights, b @ weights])
-    share = np.concatenate([np.full(len(g), (1 - bad_share) / len(g)), np.full(len(b), bad_share / len(b))])
+    rows, labels = _expanded(both, mean, scale), np.repeat([1, 0], [len(good), len(bad)])
+    weights = _fitted_weights(rows.shape[1], lambda weights: dict(_cell_sums(rows, labels, weights)))
+    strengths = rows @ weights
+    share = np.where(labels == 1, (1 - bad_share) / len(good), bad_share / len(bad))
     order = np.argsort(strengths, kind="stable")
     line = strengths[order][min(int(np.searchsorted(np.cumsum(share[order]), bad_share)), len(order) - 1)]
-    return QualityModel(mean, scale, weights, float(np.log(ACCEPTED / (1 - ACCEPTED)) - line))
+    return QualityModel(mean, scale, weights, _offset(line))
 
 
 def _feature_rows(docs: DataFrame) -> DataFrame:
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = [text_features(t) for t in utf8_values(batch.column(1))]
-        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))], ["good", "features"])
+        return pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.list_(pa.float64()))], ["doc_id", "features"])
+
+    return map_batches(docs.select(F.col("doc_id").cast("long"), "text"), run, "doc_id long, features array<double>")
+
+
+def _summed_cells(rows: DataFrame, mean: np.ndarray, scale: np.ndarray, weights: np.ndarray) -> dict[int, np.ndarray]:
+    """The sums of every cell over all ``rows``; their number is bounded, however many rows there are."""
+    def add(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[int, np.ndarray] = {}
+        for good, features in map(_label_and_features, batches):
+            for cell, part in _cell_sums(_expanded(features, mean, scale), good, weights):
+                sums[cell] = sums.get(cell, 0) + part
+        yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int64()), pa.array([m.ravel() for m in sums.values()], pa.list_(pa.float64()))],
+                                         ["cell", "sums"])
+
+    def total(parts: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"cell": parts["cell"].iloc[:1], "sums": [np.sum(np.stack(parts["sums"]), axis=0)]})
+
+    schema = "cell long, sums array<double>"
+    side = len(weights) + 1
+    return {row.cell: np.array(row.sums).reshape(side, side)
+            for row in rows.mapInArrow(add, schema).groupBy("cell").applyInPandas(total, schema).collect()}
+
+
+def _label_and_features(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    return batch.column(0).to_numpy(), batch.column(1).flatten().to_numpy().reshape(-1, len(FEATURES))
+
 
-    return map_batches(docs.select("good", "text"), run, "good int, features array<double>")
+def _value_at(values: DataFrame, place: int) -> float:
+    """The value at ``place`` (from 0) in the order of the only column, found by narrowing its range."""
+    value = F.col(values.columns[0])
+    low, high = values.agg(F.min(value), F.max(value)).first()
+    while low < high:
+        part = F.least(F.floor((value - low) / (high - low) * 1000), F.lit(999))
+        for row in values.where(value.between(low, high)).groupBy(part.alias("part")).agg(
+                F.count(F.lit(1)).alias("n"), F.min(value).alias("low"), F.max(value).alias("high")).orderBy("part").collect():
+            if place < row.n:
+                low, high = row.low, row.high
+                break
+            place -= row.n
+    return low
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Fit the model from ``labels`` (``doc_id``, ``quality`` 1 or 0) of ``docs``.
 
-    Uses up to ``SAMPLE_PER_LABEL`` labelled documents of each label, chosen by
-    a hash of their id. Labels that are null or of unknown documents are left out.
+    All labelled documents count, in the weights and in the accepted line. Labels
+    that are null or of unknown documents are left out.
     """
     known = labels.select("doc_id", F.col("quality").cast("int").alias("good")).where("doc_id is not null and good in (0, 1)")
-    counts = {row.good: row["count"] for row in known.groupBy("good").count().collect()}
-    chosen = [known.where(F.col("good") == g).orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_PER_LABEL) for g in (0, 1)]
-    sample = F.broadcast(chosen[0].union(chosen[1]))
-    rows = _feature_rows(docs.select("doc_id", "text").join(sample, "doc_id")).toPandas()
-    features = {g: np.array(part["features"].tolist()).reshape(len(part), len(FEATURES))
-                for g in (0, 1) for part in [rows[rows["good"] == g].sort_values("features", key=lambda c: c.map(tuple))]}
-    return fit_preferences(features[1], features[0], counts.get(0, 0) / max(sum(counts.values()), 1))
+    rows = checkpointed(_feature_rows(docs).join(known, "doc_id").select("good", "features"))
+    each = [F.col("features")[i] for i in range(len(FEATURES))]
+    count, good, *moments = rows.agg(F.count(F.lit(1)), F.sum("good"), *map(F.avg, each), *map(F.stddev_pop, each)).first()
+    if not good or good == count:
+        return _accept_all(len(FEATURES))
+    mean, scale = _settled(moments[:len(FEATURES)]), np.maximum(_settled(moments[len(FEATURES):]), 1e-6)
+    weights = _fitted_weights(2 * len(FEATURES), lambda weights: _summed_cells(rows, mean, scale, weights))
+
+    def strength(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(_expanded(_label_and_features(batch)[1], mean, scale) @ weights)], ["strength"])
+
+    line = _value_at(checkpointed(map_batches(rows, strength, "strength double")), count - good - 1)
+    return QualityModel(mean, scale, weights, _offset(line))
 
 
 def with_quality(docs: DataFrame, model: QualityModel, score_col: str = "quality_score") -> DataFrame:

@@ -1,6 +1,6 @@
 import numpy as np
 
-from storeroom.llm.quality_ranking import ACCEPTED, FEATURES, fit_preferences, learn_quality, text_features, with_quality
+from storeroom.llm.quality_ranking import ACCEPTED, FEATURES, PENALTY, fit_preferences, learn_quality, text_features, with_quality
 
 
 def test_held_out_accuracy(documents, spark, prose):
@@ -31,3 +31,25 @@ def test_ranking_follows_preferences():
     good, bad = draw.normal(1, 1, (500, 4)), draw.normal(-1, 1, (500, 4))
     model = fit_preferences(good, bad, 0.5)
     assert (model.scores(good) >= ACCEPTED).mean() > 0.9 > 0.1 > (model.scores(bad) >= ACCEPTED).mean()
+
+
+def test_all_labelled_documents_count(documents, spark):
+    # Made-up texts, more of them than a fit in memory would take: 9,000 good and 9,000 bad ones.
+    texts = [f"word{i} of a calm text, {'and more ' * (i % 7)}." if i % 2 else f"X | {i} | {'Y ' * (i % 5)}" for i in range(18_000)]
+    docs = documents([(i, text, "s") for i, text in enumerate(texts)])
+    labels = spark.range(18_000).selectExpr("id as doc_id", "cast(id % 2 as int) as quality")
+    model = learn_quality(docs, labels)
+    features = np.array([text_features(t.encode()) for t in texts])
+    assert np.allclose(model.mean, features.mean(axis=0), rtol=1e-6, atol=0)
+    # Of 9,000 bad documents' worth of texts, the last one lies on the line.
+    assert abs(np.sort(model.scores(features))[8_999] - ACCEPTED) < 1e-5
+
+
+def test_weights_minimise_the_loss_of_all_pairs():
+    draw = np.random.default_rng(4)
+    good, bad = draw.normal(0.4, 1, (90, 3)), draw.normal(-0.4, 1, (60, 3))
+    model = fit_preferences(good, bad, 0.4)
+    z_good, z_bad = (np.hstack([z, z * z / 4]) for z in ((part - model.mean) / model.scale for part in (good, bad)))
+    lead = (z_good[:, None] - z_bad[None]).reshape(-1, 6)
+    lost = 1 / (1 + np.exp(lead @ model.weights))
+    assert np.abs(PENALTY * model.weights - lead.T @ lost / len(lead)).max() < 1e-3
