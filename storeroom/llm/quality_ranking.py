@@ -153,7 +153,7 @@ def fit_preferences(good: np.ndarray, bad: np.ndarray, bad_share: float) -> Qual
     strengths = rows @ weights
     share = np.where(labels == 1, (1 - bad_share) / len(good), bad_share / len(bad))
     order = np.argsort(strengths, kind="stable")
-    line = strengths[order][min(int(np.searchsorted(np.cumsum(share[order]), bad_share)), len(order) - 1)]
+    line = strengths[order][min(int(np.searchsorted(np.cumsum(share[order]), bad_share + 1e-9, side="right")), len(order) - 1)]
     return QualityModel(mean, scale, weights, _offset(line))
 
 
@@ -221,7 +221,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     def strength(batch: pa.RecordBatch) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(_expanded(_label_and_features(batch)[1], mean, scale) @ weights)], ["strength"])
 
-    line = _value_at(checkpointed(map_batches(rows, strength, "strength double")), count - good - 1)
+    line = _value_at(checkpointed(map_batches(rows, strength, "strength double")), count - good)
     return QualityModel(mean, scale, weights, _offset(line))
 
 

@@ -41,8 +41,8 @@ def test_all_labelled_documents_count(documents, spark):
     model = learn_quality(docs, labels)
     features = np.array([text_features(t.encode()) for t in texts])
     assert np.allclose(model.mean, features.mean(axis=0), rtol=1e-6, atol=0)
-    # Of 9,000 bad documents' worth of texts, the last one lies on the line.
-    assert abs(np.sort(model.scores(features))[8_999] - ACCEPTED) < 1e-5
+    # The line leaves out as many documents as there are bad ones.
+    assert abs(np.sort(model.scores(features))[9_000] - ACCEPTED) < 1e-5
 
 
 def test_weights_minimise_the_loss_of_all_pairs():
