@@ -117,13 +117,12 @@ def _compare_tile(key: tuple, tile: pa.Table) -> pa.Table:
     _, member, together = np.unique(frame, return_inverse=True, return_counts=True)
     tile = tile.filter(pa.array(together[member] > 1))
     # In each frame the most frequent word comes first, ties in code-point order, so the first hit is the one to name.
-    names = ("frame", "n", "word", "width", "quarter", "block")
-    rows = sorted(zip(*(tile.column(name).to_pylist() for name in names), strict=True), key=lambda r: (r[0], -r[1], r[2]))
-    frames, counts, words, widths, quarters, blocks = zip(*rows, strict=True) if rows else ((),) * 6
+    tile = tile.sort_by([("frame", "ascending"), ("n", "descending"), ("word", "ascending")])
+    _, starts, sizes = np.unique(tile.column("frame").to_numpy(), return_index=True, return_counts=True)
+    words = tile.column("word").to_numpy()
     letters = [word.encode("latin-1") for word in words] + [b""]
-    counts, widths, quarters, blocks = (np.array([*column, 0]) for column in (counts, widths, quarters, blocks))
-    starts = np.flatnonzero(np.append(True, np.diff(np.array(frames, dtype=np.int64)) != 0)) if rows else np.array([], int)
-    sizes = np.diff(np.append(starts, len(rows)))
+    # The last place stands for no word.
+    counts, widths, quarters, blocks = (np.append(tile.column(name).to_numpy(), 0) for name in ("n", "width", "quarter", "block"))
     found = []
     for places in 1 << np.arange(1, int(sizes.max(initial=1) - 1).bit_length() + 1):
         chosen = np.flatnonzero((sizes <= places) & (sizes > places // 2))
@@ -133,7 +132,7 @@ def _compare_tile(key: tuple, tile: pa.Table) -> pa.Table:
             room = np.maximum(widths[starts[chosen]], places) * places * np.arange(1, len(chosen) + 1)
             now, chosen = np.split(chosen, [max(1, int(np.searchsorted(room, BLOCK_BYTES)))])
             member = starts[now][:, None] + np.arange(places)
-            member = np.where(np.arange(places) < sizes[now][:, None], member, len(rows))
+            member = np.where(np.arange(places) < sizes[now][:, None], member, len(words))
             near = near_pairs([letters[i] for i in member.ravel()], widths[member], quarters[member])
             if across:
                 near &= blocks[member][:, :, None] != blocks[member][:, None, :]
@@ -141,8 +140,8 @@ def _compare_tile(key: tuple, tile: pa.Table) -> pa.Table:
             best = member[block, near[block, own].argmax(axis=1)]
             found.append((member[block, own], near[block, own].sum(axis=1), best))
     own, n_near, best = (np.concatenate(c) for c in zip(*found, strict=True)) if found else (np.array([], int),) * 3
-    return pa.table({"word": pa.array([words[i] for i in own], pa.string()), "n_near": pa.array(n_near, pa.int64()),
-                     "form": pa.array([words[i] for i in best], pa.string()), "form_n": pa.array(counts[best], pa.int64())})
+    return pa.table({"word": pa.array(words[own], pa.string()), "n_near": pa.array(n_near, pa.int64()),
+                     "form": pa.array(words[best], pa.string()), "form_n": pa.array(counts[best], pa.int64())})
 
 
 def near_words(words: DataFrame) -> DataFrame:

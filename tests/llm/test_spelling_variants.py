@@ -67,3 +67,10 @@ def test_crowded_halves_are_compared_in_blocks(spark, monkeypatch):
 def test_without_words(spark):
     assert compare(spark, [None, "", "tiny", "longword once"]) == []
     assert variants.spelling_variants(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_most_frequent_near_word_is_named_and_ties_go_by_code_point(spark):
+    words = [("letterz", 5), ("letteré", 5), ("lettera", 4), ("letter", 5), ("planets", 9)]
+    found = variants.near_words(spark.createDataFrame(words, "word string, n long"))
+    assert {r.word: (r.n_near, r.form, r.form_n) for r in found.collect()} == {
+        "letterz": (3, "letter", 5), "letteré": (3, "letter", 5), "lettera": (3, "letter", 5), "letter": (3, "letterz", 5)}
