op6_exact_top_k: return the answers of two blocks as one table

Symptom: comparing blocks of vectors took 17 of about 35 task seconds over 51,000 vectors, nearly all in Python.
Evidence: in a profile of these comparisons 5.9 of 6.8 seconds went into making one small pandas table per query and pair of blocks.
Fix: the best candidates of all queries in a pair of blocks leave as one table; scores and ranks are as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 234 -> 178 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 8 -> 2 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 3298 -> 596 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 203 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 223 -> 226 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -99,6 +99,11 @@ class TopScores:
         if len(best) == self.k:
             self.worst[query] = max(self.worst[query], scores[best[-1]])
 
+    def answers(self, query_ids: np.ndarray) -> dict[str, np.ndarray]:
+        """The best candidates of all queries as columns, one row per query and candidate."""
+        scores, ids = (np.concatenate(column) for column in zip(*self.found, strict=True))
+        return {"query_id": np.repeat(query_ids, [len(own) for _, own in self.found]), "vec_id": ids, "score": scores}
+
 
 def search_trees(queries: tuple, candidates: tuple, k: int, floors: np.ndarray) -> TopScores:
     """Search two blocks, each given as ids, vectors and nodes in tree order with node centres.
@@ -195,9 +200,7 @@ def _searched(pairs: DataFrame, k: int) -> DataFrame:
                     known = dict(zip(row["floor_ids"], row["floors"], strict=True))
                     floors = np.array([known.get(i, -np.inf) for i in queries[0].tolist()])
                 top = search_trees(queries, candidates, k, floors)
-                for query_id, (scores, ids) in zip(queries[0].tolist(), top.found, strict=True):
-                    if len(ids):
-                        yield pd.DataFrame({"block": row["q_block"], "dim": row["dim"], "query_id": query_id, "vec_id": ids, "score": scores})
+                yield pd.DataFrame({"block": row["q_block"], "dim": row["dim"], **top.answers(queries[0])})
 
     return pairs.mapInPandas(run, "block long, dim int, query_id long, vec_id long, score long")
 
