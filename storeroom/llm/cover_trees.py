op6_exact_top_k: build cover trees with matrix products

Symptom: building the cover trees of 51,000 vectors took 8 task seconds, more than the search itself.
Evidence: 35 trees took 8.1 CPU seconds in one process, as each possible centre copied all vectors left in its node to measure how far they are.
Fix: the distances of 64 possible centres to all vectors of a node come from one matrix product; the trees are as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 234 -> 178 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 8 -> 2 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 3298 -> 596 s, shuffle 1.23 -> 1.23 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 0.88 GB, longest task 203 -> 17 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 223 -> 226 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -31,6 +31,8 @@ QUERY_ROWS = 512
 # Pivots are a sample of candidates of at most this size, so they can be sent to every task.
 MOST_PIVOTS = 512
 LEAF_ROWS = 32
+# Possible centres of children that are compared with all vectors of a node at once.
+HEADS_AT_ONCE = 64
 
 _BLOCK = "dim int, block long, ids binary, vectors binary, nodes binary, centre array<double>, radius double"
 
@@ -60,17 +62,22 @@ def cover_tree(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         at = todo.pop()
         start, stop, centre = (int(v) for v in nodes[at][:3])
         members = order[start:stop]
+        offsets = points[members] - points[centre]
+        squares = (offsets ** 2).sum(axis=1)
         # Rounded up, so that no vector lies outside by a rounding error.
-        away = np.sqrt(((points[members] - points[centre]) ** 2).sum(axis=1)) * (1 + 1e-12)
-        nodes[at][3] = radius = float(away.max(initial=0.0))
+        nodes[at][3] = radius = float(np.sqrt(squares.max(initial=0.0)) * (1 + 1e-12))
         if len(members) <= LEAF_ROWS or radius <= 1:
             continue
-        groups, thin, rest, head = [], [], members, centre
-        while len(rest):
-            near = ((points[rest] - points[head]) ** 2).sum(axis=1) <= (radius / 2) ** 2
-            (groups if near.sum() >= LEAF_ROWS else thin).append((int(head), rest[near]))
-            rest = rest[~near]
-            head = rest[0] if len(rest) else head
+        groups, thin, left = [], [], np.ones(len(members), dtype=bool)
+        for first in range(0, len(members), HEADS_AT_ONCE):
+            heads = first + np.flatnonzero(left[first: first + HEADS_AT_ONCE])
+            # Squared distances by products: taken from the centre, their rounding errors are far below the radius.
+            apart = squares[heads, None] + squares - 2 * offsets[heads] @ offsets.T
+            for head, near in zip(heads, apart <= (radius / 2) ** 2, strict=True):
+                if left[head]:
+                    near &= left
+                    left ^= near
+                    (groups if near.sum() >= LEAF_ROWS else thin).append((int(members[head]), members[near]))
         if not groups:
             continue
         nodes[at][4], nodes[at][5] = len(nodes), len(groups) + bool(thin)
