op9_simhash_dedup: shuffle cells of fingerprints as small numbers

Symptom: the near-duplicate search, which the pipeline also uses, wrote 488 MB of shuffles over 0.51 GB of documents and read 697 MB.
Evidence: 467 MB of it were the 35 cells of each fingerprint, each a nested value of 16 bytes of counts and grid number that was hashed, moved and sorted.
Fix: a cell is now a four-byte hash of these values; fingerprints that meet by a collision are still compared on all 64 bits, so the groups are as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 652 -> 411 s, shuffle 0.75 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 202 -> 235 MB; at 6 GB of input CPU 3922 -> 1934 s, shuffle 7.53 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 6.30 GB, longest task 46 -> 38 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 549 -> 337 s, shuffle 0.61 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.20 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -78,7 +78,11 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def _cells(mark: Column, max_bits: int) -> Column:
-    """One key per grid: the bit counts of the chosen groups, with the grid's number."""
+    """One number per grid: a hash of its own number and the bit counts of the chosen groups.
+
+    Shuffles carry these numbers instead of the counts. Two cells that get the same
+    number cost some comparisons in vain and join nothing that is not within reach.
+    """
     # Adds neighbouring bits, so that each two-bit segment holds its own bit count.
     odd = F.lit(0x5555555555555555)
     low, high = mark.bitwiseAND(odd), F.shiftrightunsigned(mark, 1).bitwiseAND(odd)
@@ -90,8 +94,7 @@ def _cells(mark: Column, max_bits: int) -> Column:
     keys = []
     for number, chosen in enumerate(combinations(masks, SPARE_GROUPS)):
         mask = sum(chosen)
-        keys.append(F.struct(F.lit(number).alias("grid"),
-                             counts.bitwiseAND(F.lit(mask - (mask >> 63 << 64))).alias("counts")))
+        keys.append(F.hash(F.lit(number), counts.bitwiseAND(F.lit(mask - (mask >> 63 << 64)))))
     return F.array(*keys)
 
 

@@ -1,7 +1,9 @@
 import random
 
 import xxhash
+from pyspark.sql import functions as F
 
+from storeroom.llm import simhash as simhash_search
 from storeroom.llm.components import connected_components
 from storeroom.llm.simhash import fingerprint_links, first_of_each_group, near_duplicate_groups, simhash
 
@@ -64,6 +66,41 @@ def test_cells_are_not_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def linked_groups(spark, marks):
+    """The groups that the links make of these fingerprints, each named by its smallest one."""
+    table = spark.createDataFrame([(m, m) for m in marks], "node long, fingerprint long")
+    found = {r.node: r.component for r in connected_components(fingerprint_links(table)).collect()}
+    return {m: found.get(m, m) for m in marks}
+
+
+def near_marks():
+    """Fingerprints in groups of up to 40, each up to four bits from another one of its group."""
+    draw = random.Random(8)
+    marks = {0, -1}
+    for size in [2] * 40 + [5] * 10 + [40]:
+        group = [draw.getrandbits(64) - 2 ** 63]
+        while len(group) < size:
+            changed = sum(1 << bit for bit in draw.sample(range(64), draw.choice((1, 4, 4, 5))))
+            group.append(draw.choice(group) ^ (changed - (changed >> 63 << 64)))
+        marks.update(group)
+    return sorted(marks)
+
+
+def test_links_join_all_fingerprints_within_reach(spark, monkeypatch):
+    marks = near_marks()
+    expected = components([(m, m % 2 ** 64) for m in marks], 4)
+    assert 50 < len(set(expected.values())) < len(marks) - 50
+    assert linked_groups(spark, marks) == expected
+    # Cells that share one number are only compared in vain.
+    monkeypatch.setattr(simhash_search, "_cells", lambda *_: F.array(F.lit(1)))
+    assert linked_groups(spark, marks) == expected
+
+
+def test_cells_are_shuffled_as_small_numbers(spark):
+    cells = spark.range(1).select(F.explode(simhash_search._cells(F.col("id"), 4)).alias("cell"))
+    assert cells.schema["cell"].dataType.simpleString() == "int" and cells.count() == 35
+
+
 def test_no_documents(documents):
     assert near_duplicate_groups(documents([])).count() == 0
 
