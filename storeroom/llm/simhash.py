op9_simhash_dedup: chain copies in seven grids instead of 35

Symptom: before near-duplicate fingerprints are joined, those close together are chained, which alone shuffled 200 of 359 MB over 0.51 GB of documents.
Evidence: every fingerprint went to all 35 cells for this, with its columns twice, though large groups of copies are chained as well by seven grids of which no two share more than one group.
Fix: chaining uses these seven grids and each column once; the join still compares all 35 cells, so every pair within reach is found and the groups are as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 652 -> 411 s, shuffle 0.75 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 20 -> 17 s, peak JVM execution memory of a task 202 -> 235 MB; at 6 GB of input CPU 3922 -> 1934 s, shuffle 7.53 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 6.30 -> 6.30 GB, longest task 46 -> 38 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 0.6 GB of input CPU 549 -> 337 s, shuffle 0.61 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.20 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 235 -> 168 MB.

@@ -77,7 +77,21 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     return map_batches(slim, run, "doc_id long, fingerprint long")
 
 
-def _cells(mark: Column, max_bits: int) -> Column:
+def _all_grids(groups: int) -> list[tuple[int, ...]]:
+    """Every choice of ``SPARE_GROUPS`` of the groups."""
+    return list(combinations(range(groups), SPARE_GROUPS))
+
+
+def _spread_grids(groups: int) -> list[tuple[int, ...]]:
+    """A few of these choices, no two of which share more than one group."""
+    chosen = []
+    for grid in _all_grids(groups):
+        if all(len({*grid} & {*other}) <= 1 for other in chosen):
+            chosen.append(grid)
+    return chosen
+
+
+def _cells(mark: Column, groups: int, grids: list[tuple[int, ...]]) -> Column:
     """One number per grid: a hash of its own number and the bit counts of the chosen groups.
 
     Shuffles carry these numbers instead of the counts. Two cells that get the same
@@ -88,12 +102,11 @@ def _cells(mark: Column, max_bits: int) -> Column:
     low, high = mark.bitwiseAND(odd), F.shiftrightunsigned(mark, 1).bitwiseAND(odd)
     counts = low.bitwiseXOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
     segments = 64 // SEGMENT_BITS
-    groups = max_bits + SPARE_GROUPS
     masks = [sum(3 << (SEGMENT_BITS * s) for s in range(g * segments // groups, (g + 1) * segments // groups))
              for g in range(groups)]
     keys = []
-    for number, chosen in enumerate(combinations(masks, SPARE_GROUPS)):
-        mask = sum(chosen)
+    for number, chosen in enumerate(grids):
+        mask = sum(masks[g] for g in chosen)
         keys.append(F.hash(F.lit(number), counts.bitwiseAND(F.lit(mask - (mask >> 63 << 64)))))
     return F.array(*keys)
 
@@ -108,15 +121,17 @@ def fingerprint_links(marks: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     ``marks`` has one row per distinct fingerprint. Every pair within reach is
     linked directly or through other such pairs.
     """
-    celled = marks.select("node", "fingerprint", F.explode(_cells(F.col("fingerprint"), max_bits)).alias("cell"))
+    groups = max_bits + SPARE_GROUPS
+    # A few grids chain nearly all of a large group of copies; the join below meets every pair that they miss.
+    celled = marks.select("node", "fingerprint", F.explode(_cells(F.col("fingerprint"), groups, _spread_grids(groups))).alias("cell"))
     before = Window.partitionBy("cell").orderBy("fingerprint")
-    chained = (celled.withColumn("other", F.lag(F.struct("node", "fingerprint")).over(before))
-               .where(_differing_bits(F.col("fingerprint"), F.col("other.fingerprint")) <= max_bits)
-               .select(F.col("node").alias("a"), F.col("other.node").alias("b")).distinct())
+    chained = (celled.select("node", "fingerprint", F.lag("node").over(before).alias("other"), F.lag("fingerprint").over(before).alias("last"))
+               .where(_differing_bits(F.col("fingerprint"), F.col("last")) <= max_bits)
+               .select(F.col("node").alias("a"), F.col("other").alias("b")).distinct())
     chains = checkpointed(connected_components(chained))
     placed = checkpointed(marks.join(chains, "node", "left")
                           .select("node", "fingerprint", F.coalesce("component", "node").alias("chain")))
-    keyed = placed.select("chain", "fingerprint", F.explode(_cells(F.col("fingerprint"), max_bits)).alias("cell"))
+    keyed = placed.select("chain", "fingerprint", F.explode(_cells(F.col("fingerprint"), groups, _all_grids(groups))).alias("cell"))
     # Spark takes the exploded rows for as few as the fingerprints, and would send all of them through the driver.
     left, right = keyed.alias("l"), keyed.alias("r").hint("merge")
     met = left.join(right, (F.col("l.cell") == F.col("r.cell")) & (F.col("l.chain") < F.col("r.chain"))

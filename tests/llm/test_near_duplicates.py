@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 import xxhash
 from pyspark.sql import functions as F
@@ -97,10 +98,19 @@ def test_links_join_all_fingerprints_within_reach(spark, monkeypatch):
 
 
 def test_cells_are_shuffled_as_small_numbers(spark):
-    cells = spark.range(1).select(F.explode(simhash_search._cells(F.col("id"), 4)).alias("cell"))
+    cells = spark.range(1).select(F.explode(simhash_search._cells(F.col("id"), 7, simhash_search._all_grids(7))).alias("cell"))
     assert cells.schema["cell"].dataType.simpleString() == "int" and cells.count() == 35
 
 
+def test_chains_come_from_few_grids():
+    for groups in range(3, 10):
+        grids = simhash_search._spread_grids(groups)
+        pairs = [pair for grid in grids for pair in combinations(grid, 2)]
+        assert grids and len(pairs) == len(set(pairs))
+    # Each two of the seven groups of the default lie together in one grid.
+    assert len(simhash_search._spread_grids(7)) == 7
+
+
 def test_no_documents(documents):
     assert near_duplicate_groups(documents([])).count() == 0
 
